@@ -2,12 +2,14 @@
 
 Jobs that cut lineage or publish a warehouse write under the folder that
 the cluster names in ``spark.checkpoint.dir``. The library reads that
-setting from the session and never invents a machine-local folder; callers
-that run without one (tests, a laptop) pass a fallback explicitly.
+setting from the session. Only a single-machine (``local``) session with no
+setting gets a temporary folder of its own; on a cluster a missing setting
+is an error, because a machine-local folder is not reachable by executors.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,8 +62,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
             spark.sparkContext.setCheckpointDir(current)
         return current
     if not fallback:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
+        # A single-machine session: its own temporary folder is reachable by every task.
+        fallback = tempfile.mkdtemp(prefix="haulage-checkpoint-")
     spark.conf.set(CHECKPOINT_KEY, fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
