@@ -1,17 +1,14 @@
 """Column helpers for the places where Spark's defaults differ from what the reports need.
 
 All of them are built-in expressions, so they stay inside whole-stage code
-generation; only ``nfc`` needs Python, and it runs vectorized on Arrow batches.
+generation. Unicode normalization, which Spark lacks, is in
+``haulage.functions.text``.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Spanish month names, January to December, as the reports print them.
 SPANISH_MONTHS = ["Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "Agosto",
@@ -115,13 +112,3 @@ def guarded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Col
     ratio = F.round(numerator / denominator, scale)
     return F.when(denominator > 0, ratio).otherwise(F.lit(0)).cast(f"decimal(38,{scale})")
 
-
-@F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string (Spark has no built-in normalizer)."""
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
-def canonical_label(c: str | Column) -> Column:
-    """NFC form, trimmed, inner blank runs made one space, lower-cased."""
-    return F.lower(F.regexp_replace(F.trim(nfc(col(c))), r"\s+", " "))
