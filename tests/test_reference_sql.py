@@ -4,6 +4,7 @@ import pytest
 
 from compare import assert_same, data_dir, duck
 from haulage.operators import current
+from haulage.streaming import feed
 from haulage.plans import (
     analytics, approximate, integrity, operational, quality, reconciliation, warehouse, warehouse_reports,
 )
@@ -44,6 +45,9 @@ CASES = [
     (quality.run_route_fanout_audit, quality.ROUTE_FANOUT_AUDIT_SQL),
     (approximate.run_approx_heavy_routes, approximate.APPROX_HEAVY_ROUTES_SQL),
     (reconciliation.run_report_reconciliation, reconciliation.REPORT_RECONCILIATION_SQL),
+    (feed.run_stream_shipment_status, feed.STREAM_SHIPMENT_STATUS_SQL),
+    (feed.run_stream_daily_departures, feed.STREAM_DAILY_DEPARTURES_SQL),
+    (feed.run_stream_open_shipments, feed.STREAM_OPEN_SHIPMENTS_SQL),
 ] + [
     (getattr(analytics, f"run_{name}"), getattr(analytics, f"{name.upper()}_SQL"))
     for name in ("monthly_client_kpis", "on_time_rate_by_route", "vehicle_load_factor", "crew_workload",
