@@ -15,7 +15,8 @@ def spark():
     # Tests run on one machine, so a fresh local folder serves as the shared checkpoint folder.
     folder = tempfile.mkdtemp(prefix="haulage-tests-")
     session = build_session("local[4]", partitions=8, app="haulage-tests", checkpoint_dir=folder,
-                            extra={"spark.haulage.warehouse.dir": os.path.join(folder, "warehouse")})
+                            extra={"spark.haulage.warehouse.dir": os.path.join(folder, "warehouse"),
+                                   "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
