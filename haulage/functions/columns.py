@@ -43,10 +43,6 @@ def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("SECOND", col(start), col(end))
 
 
-def elapsed_hours(start: str | Column, end: str | Column) -> Column:
-    """Exact fractional hours between two times; null when either is missing."""
-    return elapsed_seconds(start, end) / F.lit(3600.0)
-
 
 def trip_seconds(start: str | Column = "departed_at", end: str | Column = "arrived_at") -> Column:
     """Seconds of a trip, counted only when both times exist and the arrival is later."""
@@ -84,9 +80,6 @@ def spanish_weekday_name(day: Column) -> Column:
     return F.rpad(F.element_at(names, F.weekday(day) + 1), WEEKDAY_NAME_WIDTH, " ")
 
 
-def year_text(ts: str | Column) -> Column:
-    return F.date_format(col(ts), "yyyy")
-
 
 def total_cost(toll: str | Column = "toll_cost", fuel: str | Column = "fuel_cost",
                other: str | Column = "other_cost") -> Column:

@@ -151,6 +151,17 @@ def _bounds_sql(only_violations: bool) -> str:
 CHECK_TYPE_BOUNDS_SQL = _bounds_sql(True)
 
 
+def _column_checks(table: str, df: DataFrame) -> DataFrame:
+    """not_null and bounds violations of one table, from a single aggregation pass."""
+    cells = [F.struct(F.lit("not_null").alias("check_name"), F.lit(c).alias("columns"),
+                      F.count_if(blank_to_null(c).isNull()).cast("bigint").alias("violations"))
+             for c in required_columns(table)]
+    cells += [F.struct(F.lit("bounds").alias("check_name"), F.lit(c).alias("columns"),
+                       F.count_if(bad).cast("bigint").alias("violations")) for c, bad, _ in _bounded(table)]
+    return (df.agg(F.array(*cells).alias("r")).select(F.explode("r").alias("r"))
+            .select("r.check_name", F.lit(table).alias("table_name"), "r.columns", "r.violations"))
+
+
 def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every check on every table and column set, with its number of violating rows (0 included).
 
@@ -169,12 +180,7 @@ def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
     frames.append(refs.join(orphans, ["child_table", "child_column"], "left").select(
         F.lit("fk").alias("check_name"), F.col("child_table").alias("table_name"),
         F.col("child_column").alias("columns"), F.coalesce("v", F.lit(0)).cast("bigint").alias("violations")))
-    frames.append(required_column_nulls(tables).select(
-        F.lit("not_null").alias("check_name"), "table_name", F.col("column_name").alias("columns"),
-        F.col("null_rows").alias("violations")))
-    frames.append(bound_counts(tables).select(
-        F.lit("bounds").alias("check_name"), "table_name", F.col("column_name").alias("columns"),
-        "violations"))
+    frames.extend(_column_checks(name, tables[name]) for name in OPERATIONAL_TABLES)
     return _union(frames)
 
 

@@ -49,9 +49,20 @@ def current_changes(stream: DataFrame) -> DataFrame:
             .select("shipment_id", *[F.col(f"_r.{c}").alias(c) for c in SHIPMENT_COLUMNS if c != "shipment_id"]))
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_feed(spark: SparkSession, folder: str, target: str, files_per_batch: int | None = None,
                available_now: bool = True):
-    """Start (or resume) the feed query writing changes under ``target``; returns the query."""
+    """Start (or resume) the feed query writing changes under ``target``; returns the query.
+
+    The state holds one record per shipment ever seen, so unless the session
+    names a state store it is kept in RocksDB, which spills to local disk and
+    checkpoints incrementally instead of holding every record on the heap.
+    """
+    if not spark.conf.get(STATE_PROVIDER_KEY, None):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     changes_path = f"{target.rstrip('/')}/changes"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
