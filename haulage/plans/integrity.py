@@ -19,6 +19,8 @@ from haulage.functions.columns import blank_to_null
 from haulage.schema import (
     NUMBER_BOUNDS, OPERATIONAL_SCHEMAS, OPERATIONAL_TABLES, PRIMARY_KEYS, REFERENCES, TEXT_BYTES, required_columns,
 )
+from haulage.session import warehouse_root
+from haulage.sources.snapshots import new_run_id
 from haulage.sources.tables import read_tables
 
 
@@ -234,5 +236,13 @@ def run_check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
     return type_bound_violations(read_tables(spark, root))
 
 
+def write_validation(spark: SparkSession, report: DataFrame, root: str) -> DataFrame:
+    """Store a validation report as a table under ``root`` (one folder per run) and return it."""
+    path = f"{root.rstrip('/')}/validation/{new_run_id()}"
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_validate_operational_tables(spark: SparkSession, root: str) -> DataFrame:
-    return validation_report(read_tables(spark, root))
+    """Validate the tables under ``root`` and store the counts under the session's warehouse folder."""
+    return write_validation(spark, validation_report(read_tables(spark, root)), warehouse_root(spark))

@@ -15,6 +15,7 @@ from haulage.functions.columns import blank_to_null
 from haulage.functions.text import canonical
 from haulage.operators.current import CURRENT_SHIPMENTS_CTE_SQL, current_records, distinct_links
 from haulage.operators.keys import dense_key_table
+from haulage.plans.integrity import assert_valid, validation_report
 from haulage.plans.warehouse import CALENDAR_DAYS, DEFAULT_AS_OF, dim_client, dim_route, dim_vehicle
 from haulage.schema import (
     LINK_TABLES, OPERATIONAL_SCHEMAS, OPERATIONAL_TABLES, PRIMARY_KEYS, REQUIRED_REFERENCES,
@@ -64,10 +65,15 @@ def prepare_table(table: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejected
 
 
-def load_operational_tables(spark: SparkSession, source: str, target: str) -> tuple[str, DataFrame]:
+def load_operational_tables(spark: SparkSession, source: str, target: str,
+                            require_valid: bool = False) -> tuple[str, DataFrame]:
     """Read the eleven raw tables with their declared schemas, normalize, reject, de-duplicate and
     write them as a new store snapshot under ``target``; publish it once every table is written.
 
+    The validation report of the written store is stored beside it
+    (``validation.parquet``). With ``require_valid``, any violation (an
+    orphan reference, say) stops the load before it is published.
+
     Returns the run id and one row per table: rows read, written and rejected. A stored table
     whose schema differs from the declared one fails the whole load before anything is written.
     """
@@ -86,6 +92,10 @@ def load_operational_tables(spark: SparkSession, source: str, target: str) -> tu
     for name in OPERATIONAL_TABLES:
         written = spark.read.parquet(f"{folder}/{name}.parquet").count()
         counts.append((name, raw[name].count(), written, int(rej.get(name, 0))))
+    stored = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in OPERATIONAL_TABLES}
+    validation_report(stored).write.mode("overwrite").parquet(f"{folder}/validation.parquet")
+    if require_valid:
+        assert_valid(spark.read.parquet(f"{folder}/validation.parquet"))
     snapshots.publish(spark, target, run_id)
     return run_id, spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")

@@ -74,3 +74,11 @@ def _write(tables, folder):
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def test_load_with_violations_is_not_published(spark, tables, tmp_path):
+    from haulage.sources import snapshots
+    store = str(tmp_path / "store")
+    with pytest.raises(integrity.ValidationFailed):
+        quality.load_operational_tables(spark, _write(tables, tmp_path / "raw"), store, require_valid=True)
+    assert snapshots.published_run(spark, store) is None
