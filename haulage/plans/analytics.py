@@ -18,7 +18,7 @@ from haulage.operators.current import CURRENT_SHIPMENTS_CTE_SQL, current_records
 from haulage.operators.intervals import overlapping_pairs
 from haulage.operators.quantiles import group_medians
 from haulage.plans.warehouse import CALENDAR_DAYS, DEFAULT_AS_OF
-from haulage.session import warehouse_root
+from haulage.session import ensure_checkpoint_dir, warehouse_root
 from haulage.sources.snapshots import new_run_id
 from haulage.sources.tables import read_tables
 
@@ -506,9 +506,15 @@ def cost_outliers(shipments: DataFrame, shipment_routes: DataFrame, min_shipment
 
     Only routes with at least ``min_shipments`` linked current shipments and a
     positive deviation qualify. Medians are exact (``group_medians``).
+
+    Both median passes and the final comparison read the (route, shipment,
+    cost) rows, so they are computed once and stored in the shared
+    checkpoint folder: three narrow columns, rather than repeating the
+    current-record reduction and the route join for every read.
     """
+    ensure_checkpoint_dir(shipments.sparkSession)
     rows = (current_records(shipments).select("shipment_id", total_cost().alias("cost"))
-            .join(distinct_links(shipment_routes), "shipment_id"))
+            .join(distinct_links(shipment_routes), "shipment_id")).checkpoint(eager=True)
     med = group_medians(rows, "route_id", "cost").where(F.col("n") >= min_shipments) \
         .select("route_id", F.col("median").alias("route_median"))
     dev = rows.join(med, "route_id").withColumn("_dev", F.abs(F.col("cost") - F.col("route_median")))
