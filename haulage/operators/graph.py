@@ -3,7 +3,8 @@
 Each round is one join of the current frontier with the edge list and one
 aggregation, so the work per round grows with the frontier, not with the
 whole graph. The loop on the driver only decides whether to run another
-round. The rows that changed in a round are checkpointed to the shared
+round. The de-duplicated edge list is stored once before the first round,
+so no round repeats its shuffle. The rows that changed in a round are checkpointed to the shared
 checkpoint folder (they are tested for emptiness and then extended, so they
 are read twice), and the accumulated state every few rounds, so the plan and
 the recomputation after a lost executor do not grow with the number of rounds.
@@ -35,7 +36,7 @@ def fewest_hops(sources: DataFrame, edges: DataFrame) -> DataFrame:
     edges, with the fewest edges. A start node appears only when a cycle
     leads back to it.
     """
-    edges = edges.select("src", "dst").distinct()
+    edges = _cut(edges.select("src", "dst").distinct())
     frontier = sources.select("source", F.col("node"))
     seen = None
     hops = 0
@@ -62,7 +63,7 @@ def least_cost(sources: DataFrame, edges: DataFrame) -> DataFrame:
     least weight. Bellman-Ford relaxation: each round extends only the
     distances that improved in the round before, and stops when none does.
     """
-    edges = edges.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
+    edges = _cut(edges.groupBy("src", "dst").agg(F.min("weight").alias("weight")))
     first = (sources.join(edges, sources["node"] == edges["src"])
              .groupBy("source", F.col("dst").alias("node")).agg(F.min("weight").alias("cost")))
     best = _cut(first, CHECKPOINT_EVERY)
@@ -94,6 +95,7 @@ def min_label_components(edges: DataFrame) -> DataFrame:
     both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
             .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
             .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
+    both = _cut(both)
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_m")) \
         .select("node", F.least("node", "_m").alias("label"))
     labels = _cut(labels, CHECKPOINT_EVERY)
