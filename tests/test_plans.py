@@ -1,10 +1,12 @@
-"""Plan shape: reports run in the JVM, never as a cartesian product, and scans read only needed columns."""
+"""Plan shape: reports run in the JVM, never as a cartesian product, scans read only needed columns,
+and the current-record reduction drops superseded rows before its shuffle."""
 
 import re
 
 import pytest
 
 from compare import data_dir
+from haulage.operators.current import current_records
 from haulage.plans import analytics, operational, warehouse_reports
 from haulage.plans.warehouse import WAREHOUSE_TABLES
 from haulage.sources.tables import read_tables
@@ -54,3 +56,12 @@ def test_warehouse_reports_broadcast_only_fixed_tables(spark, tmp_path):
     for report in warehouse_reports.REPORTS.values():
         plan = _plan(report(w))
         assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_current_records_limits_each_id_before_the_shuffle(spark):
+    shipments = read_tables(spark, data_dir("sf0.001"), ["shipments"])["shipments"]
+    plan = _plan(current_records(shipments))
+    # The tree lists a node's inputs after it, so a limit below the exchange runs map-side.
+    exchange = re.search(r"Exchange hashpartitioning\(shipment_id#\d+", plan)
+    assert exchange is not None
+    assert "WindowGroupLimit" in plan[exchange.end():]
