@@ -280,25 +280,27 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def encode(text: Column, path: str | None = None) -> Column:
-    """Struct of ``ids`` and ``ends`` (bytes of the text up to the end of each token). A null text is empty."""
+def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """(doc_id, ids, ends) for each (doc_id, text): the token ids, and the bytes of the text up to the end of each.
+
+    A null text is empty. Results leave the Python worker a slice of texts at a time, so its memory stays bounded.
+    """
     path = vocabulary_path(path)
 
-    @F.arrow_udf("struct<ids: array<int>, ends: array<int>>")
-    def encoded(column: pa.Array) -> pa.Array:
-        own, ids, counts, ends = codec(path), [], [], []
-        for texts in slices(strings(column)):
-            got, n = own.encode(texts)
-            upto = np.cumsum(own.lengths[got])
-            first = np.concatenate([[0], upto])[np.cumsum(n) - n]
-            ids.append(got)
-            counts.append(n)
-            ends.append((upto - np.repeat(first, n)).astype(np.int32))
-        edges = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
-        lists = [pa.ListArray.from_arrays(edges, np.concatenate([np.zeros(0, np.int32), *x])) for x in (ids, ends)]
-        return pa.StructArray.from_arrays(lists, ["ids", "ends"])
+    def encoded(batches):
+        own = codec(path)
+        for batch in batches:
+            first = 0
+            for texts in slices(strings(batch.column(1))):
+                ids, counts = own.encode(texts)
+                edges = np.concatenate([[0], np.cumsum(counts)])
+                upto = np.concatenate([[0], np.cumsum(own.lengths[ids])])
+                ends = (upto[1:] - np.repeat(upto[edges[:-1]], counts)).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(edges.astype(np.int32), x) for x in (ids, ends)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *lists], ["doc_id", "ids", "ends"])
+                first += len(texts)
 
-    return encoded(text)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encoded, "doc_id bigint, ids array<int>, ends array<int>")
 
 
 def decode(ids: Column, path: str | None = None) -> Column:
@@ -319,8 +321,7 @@ def round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     A null text counts as empty: no tokens, and the digests of nothing. Repeated rows give repeated rows.
     """
-    ids = docs.select("doc_id", encode(F.col("text"), path)["ids"].alias("ids"))
-    both = ids.select("doc_id", "ids", decode(F.col("ids"), path).alias("bytes"))
+    both = encode(docs, path).select("doc_id", "ids", decode(F.col("ids"), path).alias("bytes"))
     return both.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
