@@ -34,7 +34,7 @@ from haulage.llm.texts import read_table, slices, strings
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 #: Different slices that a Python worker remembers before it starts afresh.
-CACHED_SLICES = 400_000
+CACHED_SLICES = 250_000
 
 LETTER, DIGIT, SIGN, SPACE, WHITE, BREAK, INNER_WHITE, SHORT, LONG = range(9)
 #: White space by the Unicode property; the controls U+001C to U+001F are not part of it.
@@ -291,7 +291,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
         own = codec(path)
         for batch in batches:
             first = 0
-            for texts in slices(strings(batch.column(1))):
+            for texts in (x for i in range(0, batch.num_rows, 500) for x in slices(strings(batch.column(1).slice(i, 500)))):
                 ids, counts = own.encode(texts)
                 edges = np.concatenate([[0], np.cumsum(counts)])
                 upto = np.concatenate([[0], np.cumsum(own.lengths[ids])])

@@ -30,7 +30,7 @@ LANES = 256
 STRETCH_WORDS = 3
 
 #: Text that one sorted run of documents holds, in bytes.
-RUN_BYTES = 32_000_000
+RUN_BYTES = 16_000_000
 
 
 def vector(text: str | None) -> np.ndarray:
@@ -98,7 +98,7 @@ def with_next(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
         return pa.array(rows, pa.list_(pa.struct([("run", pa.int32()), ("extra", pa.bool_())])))
 
     dealt = docs.select(F.explode(places("doc_id")).alias("place"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return (dealt.select("place.*", "doc_id", "text").repartition("run")
+    return (dealt.select("place.*", "doc_id", "text").repartition(2 * runs, "run")
             .sortWithinPartitions("run", "extra", F.col("doc_id").asc_nulls_first(), "text"))
 
 
