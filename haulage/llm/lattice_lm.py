@@ -32,6 +32,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +44,12 @@ from haulage.session import ensure_checkpoint_dir
 HELD_OUT = (7, 2)
 LONGEST_PIECE = 16
 #: Characters of text in a block.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 24_000_000
 #: Outcomes for words that training has not seen: tenths of a decimal digit of improbability for each byte.
 CELLS = 40
 NEVER = -math.inf
 
-BLOCKS = ("block string, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, word_ids binary, "
+BLOCKS = ("block bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, word_ids binary, "
           "words array<struct<word: binary, count: bigint>>")
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, lattice_score double"
 
@@ -67,14 +68,14 @@ def word_blocks(docs: DataFrame) -> DataFrame:
         def block(rows, numbers):
             known = np.concatenate([np.zeros(0, np.int32), *[x for _, out, x in rows if not out]])
             counts = np.bincount(known, minlength=len(numbers)).tolist()
-            kinds = pa.schema([("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
+            kinds = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
                                ("lengths", pa.list_(pa.int32())), ("word_ids", pa.binary()),
                                ("words", pa.list_(pa.struct([("word", pa.binary()), ("count", pa.int64())])))])
             words = pa.StructArray.from_arrays([pa.array(list(numbers), pa.binary()), pa.array(counts, pa.int64())], ["word", "count"])
             ids, out, of_doc = zip(*rows)
             return pa.RecordBatch.from_arrays([
-                pa.array([f"{TaskContext.get().partitionId()}-{made}"]), pa.array([ids], kinds.field(1).type), pa.array([out], kinds.field(2).type),
-                pa.array([[len(x) for x in of_doc]], kinds.field(3).type), pa.array([np.concatenate(of_doc).tobytes()], pa.binary()),
+                pa.array([(TaskContext.get().partitionId() << 32) + made], pa.int64()), pa.array([ids], kinds.field(1).type), pa.array([out], kinds.field(2).type),
+                pa.array([[len(x) for x in of_doc]], kinds.field(3).type), pa.array([zstandard.compress(np.concatenate(of_doc).tobytes(), 1)], pa.binary()),
                 pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)], schema=kinds)
 
         rows, numbers, chars = [], defaultdict(lambda: len(numbers)), 0
@@ -205,7 +206,7 @@ def score_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
         base = np.log10((count + 1) / (tokens + kinds + 1))
         row = {c: block[c][0] for c in ("doc_ids", "held_out", "lengths", "word_ids")}
         lengths = row["lengths"].values.to_numpy().astype(np.int64)
-        ids = np.frombuffer(row["word_ids"].as_py(), np.int32)
+        ids = np.frombuffer(zstandard.decompress(row["word_ids"].as_py()), np.int32)
         ends = np.cumsum(lengths)
 
         def of_docs(values: np.ndarray) -> np.ndarray:
