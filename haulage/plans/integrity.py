@@ -216,7 +216,7 @@ def assert_valid(report: DataFrame) -> None:
     """Raise when any check in a validation report has violations."""
     failing = report.where(F.col("violations") > 0).collect()
     if failing:
-        detail = ", ".join(f"{r.check_name} {r.table_name}({r.columns})={r.violations}" for r in failing[:20])
+        detail = ", ".join(f"{r.check_name} {r.table_name}({r.columns})={r.violations}" for r in failing)
         raise ValidationFailed(f"{len(failing)} failing checks: {detail}")
 
 

@@ -5,6 +5,7 @@ column profiles, stable client keys, fact-load rejects and route fan-out.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from haulage.functions.columns import blank_to_null
 from haulage.functions.text import canonical
 from haulage.operators.current import CURRENT_SHIPMENTS_CTE_SQL, current_records, distinct_links
 from haulage.operators.keys import dense_key_table
-from haulage.plans.integrity import assert_valid, validation_report
+from haulage.plans.integrity import validation_report
 from haulage.plans.warehouse import CALENDAR_DAYS, DEFAULT_AS_OF, dim_client, dim_route, dim_vehicle
 from haulage.schema import (
     LINK_TABLES, OPERATIONAL_SCHEMAS, OPERATIONAL_TABLES, PRIMARY_KEYS, REQUIRED_REFERENCES,
@@ -25,6 +26,8 @@ from haulage.session import warehouse_root
 from haulage.sources import snapshots
 from haulage.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -66,13 +69,14 @@ def prepare_table(table: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_operational_tables(spark: SparkSession, source: str, target: str,
-                            require_valid: bool = False) -> tuple[str, DataFrame]:
+                            require_valid: bool = True) -> tuple[str, DataFrame]:
     """Read the eleven raw tables with their declared schemas, normalize, reject, de-duplicate and
     write them as a new store snapshot under ``target``; publish it once every table is written.
 
     The validation report of the written store is stored beside it
-    (``validation.parquet``). With ``require_valid``, any violation (an
-    orphan reference, say) stops the load before it is published.
+    (``validation.parquet``). A store with any violation (an orphan reference,
+    say) is written but not published, so readers keep the previous one;
+    ``require_valid=False`` publishes it all the same.
 
     Returns the run id and one row per table: rows read, written and rejected. A stored table
     whose schema differs from the declared one fails the whole load before anything is written.
@@ -94,9 +98,10 @@ def load_operational_tables(spark: SparkSession, source: str, target: str,
         counts.append((name, raw[name].count(), written, int(rej.get(name, 0))))
     stored = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in OPERATIONAL_TABLES}
     validation_report(stored).write.mode("overwrite").parquet(f"{folder}/validation.parquet")
-    if require_valid:
-        assert_valid(spark.read.parquet(f"{folder}/validation.parquet"))
-    snapshots.publish(spark, target, run_id)
+    if require_valid and not spark.read.parquet(f"{folder}/validation.parquet").where("violations > 0").isEmpty():
+        log.warning("load %s has violations and is not published; see %s/validation.parquet", run_id, folder)
+    else:
+        snapshots.publish(spark, target, run_id)
     return run_id, spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")
 
@@ -351,6 +356,3 @@ FROM c WHERE greatest(dest_clients, 1) * greatest(dest_centers, 1) * greatest(or
 def run_route_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, ["routes", "places", "centers", "accounts"])
     return route_fanout(t["routes"], t["places"], t["centers"], t["accounts"])
-
-
-CURRENT_SHIPMENTS_SQL = f"WITH {CURRENT_SHIPMENTS_CTE_SQL}\nSELECT * FROM cur"

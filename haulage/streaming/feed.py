@@ -34,12 +34,14 @@ from haulage.session import scratch_path
 
 def shipment_stream(spark: SparkSession, folder: str, pattern: str = "shipments*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
-    """The shipment files in ``folder`` as a stream, oldest file first."""
-    reader = (spark.readStream.schema(OPERATIONAL_SCHEMAS["shipments"])
-              .option("pathGlobFilter", pattern))
+    """The shipment files in ``folder`` as a stream, oldest file first.
+
+    Each path that matches ``pattern`` may be one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(OPERATIONAL_SCHEMAS["shipments"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def current_changes(stream: DataFrame) -> DataFrame:

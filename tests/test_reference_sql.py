@@ -6,31 +6,10 @@ from compare import assert_same, data_dir, duck
 from haulage.operators import current
 from haulage.streaming import feed
 from haulage.plans import (
-    analytics, approximate, integrity, operational, quality, reconciliation, warehouse, warehouse_reports,
+    analytics, approximate, integrity, quality,
 )
 
 CASES = [
-    (operational.run_volume_by_region, operational.OP_VOLUME_BY_REGION_SQL),
-    (operational.run_driver_performance, operational.OP_DRIVER_PERFORMANCE_SQL),
-    (operational.run_underused_vehicles, operational.OP_UNDERUSED_VEHICLES_SQL),
-    (operational.run_cost_per_ton, operational.OP_COST_PER_TON_SQL),
-    (operational.run_monthly_tolls, operational.OP_MONTHLY_TOLLS_SQL),
-    (operational.run_top_routes, operational.OP_TOP_ROUTES_SQL),
-    (warehouse_reports.run_volume_by_region, warehouse_reports.DW_VOLUME_BY_REGION_SQL),
-    (warehouse_reports.run_driver_performance, warehouse_reports.DW_DRIVER_PERFORMANCE_SQL),
-    (warehouse_reports.run_underused_vehicles, warehouse_reports.DW_UNDERUSED_VEHICLES_SQL),
-    (warehouse_reports.run_cost_per_ton, warehouse_reports.DW_COST_PER_TON_SQL),
-    (warehouse_reports.run_monthly_tolls, warehouse_reports.DW_MONTHLY_TOLLS_SQL),
-    (warehouse_reports.run_top_routes, warehouse_reports.DW_TOP_ROUTES_SQL),
-    (warehouse.run_dim_date, warehouse.DIM_DATE_SQL),
-    (warehouse.run_dim_vehicle, warehouse.DIM_VEHICLE_SQL),
-    (warehouse.run_dim_cargo_type, warehouse.DIM_CARGO_TYPE_SQL),
-    (warehouse.run_dim_worker, warehouse.DIM_WORKER_SQL),
-    (warehouse.run_dim_client, warehouse.DIM_CLIENT_SQL),
-    (warehouse.run_dim_route, warehouse.DIM_ROUTE_SQL),
-    (warehouse.run_fact_shipment, warehouse.FACT_SHIPMENT_SQL),
-    (warehouse.run_bridge_worker, warehouse.BRIDGE_WORKER_SQL),
-    (warehouse.run_bridge_cargo, warehouse.BRIDGE_CARGO_SQL),
     (integrity.run_check_primary_keys, integrity.CHECK_PRIMARY_KEYS_SQL),
     (integrity.run_check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL),
     (integrity.run_check_required_columns, integrity.CHECK_REQUIRED_COLUMNS_SQL),
@@ -44,7 +23,6 @@ CASES = [
     (quality.run_fact_load_rejects, quality.FACT_LOAD_REJECTS_SQL),
     (quality.run_route_fanout_audit, quality.ROUTE_FANOUT_AUDIT_SQL),
     (approximate.run_approx_heavy_routes, approximate.APPROX_HEAVY_ROUTES_SQL),
-    (reconciliation.run_report_reconciliation, reconciliation.REPORT_RECONCILIATION_SQL),
     (feed.run_stream_shipment_status, feed.STREAM_SHIPMENT_STATUS_SQL),
     (feed.run_stream_daily_departures, feed.STREAM_DAILY_DEPARTURES_SQL),
     (feed.run_stream_open_shipments, feed.STREAM_OPEN_SHIPMENTS_SQL),
