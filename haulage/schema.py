@@ -47,6 +47,13 @@ OPERATIONAL_SCHEMAS: dict[str, T.StructType] = {
     "shipment_crew": _struct(("shipment_id", S), ("worker_id", S)),
 }
 
+# Recorded changes over time; not part of an operational load.
+HISTORY_SCHEMAS: dict[str, T.StructType] = {
+    "route_changes": _struct(("route_id", S), ("changed_at", TS), ("destination_id", S), ("route_name", S),
+                             ("est_km", I), ("est_hours", I), ("est_toll", I)),
+    "account_moves": _struct(("client_id", S), ("moved_at", TS), ("place_id", S)),
+}
+
 # Master tables first, then the tables that refer to them: the order a load writes them in.
 OPERATIONAL_TABLES: tuple[str, ...] = tuple(OPERATIONAL_SCHEMAS)
 LINK_TABLES: tuple[str, ...] = ("shipment_cargo", "shipment_routes", "shipment_crew")

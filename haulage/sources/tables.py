@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulage.schema import OPERATIONAL_SCHEMAS
+from haulage.schema import HISTORY_SCHEMAS, OPERATIONAL_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -23,8 +23,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
-    """Read one operational table with its declared schema, columns in declared order."""
-    declared = OPERATIONAL_SCHEMAS[name]
+    """Read one operational or history table with its declared schema, columns in declared order."""
+    declared = (OPERATIONAL_SCHEMAS | HISTORY_SCHEMAS)[name]
     df = spark.read.parquet(table_path(root, name))
     if check:
         stored = {f.name: f.dataType for f in df.schema.fields}
@@ -39,6 +39,6 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
 
 
 def read_tables(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """Read several operational tables; all eleven when ``names`` is None."""
+    """Read several tables; the eleven operational ones when ``names`` is None."""
     names = list(names) if names is not None else list(OPERATIONAL_SCHEMAS)
     return {name: read_table(spark, root, name) for name in names}

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("places", "centers", "cargo_types", "accounts", "vehicles", "workers", "routes",
-          "shipments", "shipment_cargo", "shipment_routes", "shipment_crew")
+          "shipments", "shipment_cargo", "shipment_routes", "shipment_crew", "route_changes", "account_moves")
 
 
 def data_dir(name: str) -> str:

@@ -6,7 +6,7 @@ from compare import assert_same, data_dir, duck
 from haulage.operators import current
 from haulage.streaming import feed
 from haulage.plans import (
-    analytics, approximate, integrity, quality,
+    analytics, approximate, history, integrity, movements, quality,
 )
 
 CASES = [
@@ -23,6 +23,11 @@ CASES = [
     (quality.run_fact_load_rejects, quality.FACT_LOAD_REJECTS_SQL),
     (quality.run_route_fanout_audit, quality.ROUTE_FANOUT_AUDIT_SQL),
     (approximate.run_approx_heavy_routes, approximate.APPROX_HEAVY_ROUTES_SQL),
+    (movements.run_crew_pairings, movements.CREW_PAIRINGS_SQL),
+    (movements.run_empty_moves, movements.EMPTY_MOVES_SQL),
+    (movements.run_shipment_cube, movements.SHIPMENT_CUBE_SQL),
+    (history.run_route_key_history, history.ROUTE_KEY_HISTORY_SQL),
+    (history.run_estimate_revision_accuracy, history.ESTIMATE_REVISION_ACCURACY_SQL),
     (feed.run_stream_shipment_status, feed.STREAM_SHIPMENT_STATUS_SQL),
     (feed.run_stream_daily_departures, feed.STREAM_DAILY_DEPARTURES_SQL),
     (feed.run_stream_open_shipments, feed.STREAM_OPEN_SHIPMENTS_SQL),
