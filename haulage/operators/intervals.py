@@ -2,12 +2,12 @@
 
 A self-join on the key alone would pair every two trips of a vehicle: one
 busy vehicle can hold a quarter of all trips, so that is quadratic in the
-largest group. Instead each interval is copied into every fixed-width time
-bucket it touches, and the join runs on (key, bucket). Two intervals meet in
-a bucket only if they are close in time, so the candidates per bucket stay
-small however many intervals a key has. A pair that overlaps shares every
-bucket from the later start onwards; it is kept only in the bucket holding
-the later start, so each pair comes out exactly once. The result is exact.
+largest group. The join here runs on (key, time bucket). Of two overlapping
+intervals, the earlier one still runs when the later one starts. So each
+interval is copied into every fixed-width bucket it touches as the earlier
+one, and stands only in the bucket of its start as the later one. Every pair
+is a candidate once, and the candidates per bucket stay small however many
+intervals a key has. The result is exact.
 """
 
 from __future__ import annotations
@@ -27,24 +27,15 @@ def overlapping_pairs(intervals: DataFrame, key: str, id_col: str, start: str =
     """
     width = bucket_minutes * 60
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    secs_from = F.timestamp_diff("SECOND", epoch, F.col(start))
-    secs_to = F.timestamp_diff("SECOND", epoch, F.col(end))
-    first_bucket = F.floor(secs_from / width)
-    last_bucket = F.floor((secs_to - 1) / width)
-    spread = (intervals.select(key, id_col, start, end)
-              .withColumn("_bucket", F.explode(F.sequence(first_bucket.cast("bigint"),
-                                                          last_bucket.cast("bigint")))))
-    a = spread.select(F.col(key), F.col("_bucket"), F.col(id_col).alias("first_id"),
-                      F.col(start).alias("a_start"), F.col(end).alias("a_end"))
-    b = spread.select(F.col(key), F.col("_bucket"), F.col(id_col).alias("second_id"),
-                      F.col(start).alias("b_start"), F.col(end).alias("b_end"))
-    later_start = F.greatest("a_start", "b_start")
-    earlier_end = F.least("a_end", "b_end")
-    later_start_bucket = F.floor(F.timestamp_diff("SECOND", epoch, later_start) / width)
-    pairs = (a.join(b, [key, "_bucket"])
-             .where((F.col("first_id") < F.col("second_id"))
-                    & (F.col("a_start") < F.col("b_end")) & (F.col("b_start") < F.col("a_end"))
-                    & (F.col("_bucket") == later_start_bucket)))
-    return pairs.select(key, "first_id", "second_id",
-                        F.floor(F.timestamp_diff("SECOND", later_start, earlier_end) / 60)
-                        .cast("bigint").alias("overlap_minutes"))
+    first_bucket = F.floor(F.timestamp_diff("SECOND", epoch, F.col(start)) / width).cast("bigint")
+    last_bucket = F.floor((F.timestamp_diff("SECOND", epoch, F.col(end)) - 1) / width).cast("bigint")
+    earlier = intervals.select(key, F.explode(F.sequence(first_bucket, last_bucket)).alias("_bucket"),
+                               F.col(id_col).alias("a_id"), F.col(start).alias("a_start"), F.col(end).alias("a_end"))
+    later = intervals.select(key, first_bucket.alias("_bucket"), F.col(id_col).alias("b_id"),
+                             F.col(start).alias("b_start"), F.col(end).alias("b_end"))
+    starts_first = (F.col("a_start") < F.col("b_start")) | (
+        (F.col("a_start") == F.col("b_start")) & (F.col("a_id") < F.col("b_id")))
+    pairs = earlier.join(later, [key, "_bucket"]).where(starts_first & (F.col("b_start") < F.col("a_end")))
+    seconds = F.timestamp_diff("SECOND", F.col("b_start"), F.least("a_end", "b_end"))
+    return pairs.select(key, F.least("a_id", "b_id").alias("first_id"), F.greatest("a_id", "b_id").alias("second_id"),
+                        F.floor(seconds / 60).cast("bigint").alias("overlap_minutes"))

@@ -5,7 +5,8 @@
 key here is the exact rank of each row in the given order, computed as:
 
 1. range-partition the rows on the order columns (Spark samples the
-   boundaries, so every bucket holds a similar share of rows);
+   boundaries, so every bucket holds a similar share of rows) and sort each
+   bucket where it is;
 2. number the rows inside each bucket;
 3. checkpoint the numbered rows to the shared checkpoint folder, so that
    the bucket sizes and the numbering below read one stored copy (range
@@ -15,6 +16,9 @@ key here is the exact rank of each row in the given order, computed as:
    row per bucket (its size is bounded by the bucket count, so it is
    broadcast).
 
+That takes one shuffle of the rows. Without a given number of buckets,
+adaptive execution merges small ones.
+
 Because the result is the rank itself, it is the same however the input is
 split or however often a lost task is recomputed, so a key computed twice
 in one plan agrees with itself. The order columns must identify a row.
@@ -37,15 +41,15 @@ def _order_columns(order: Sequence[str | Column]) -> list[Column]:
 def with_dense_key(df: DataFrame, order: Sequence[str | Column], key: str,
                    buckets: int | None = None) -> DataFrame:
     """Add ``key``: 1, 2, ... in ``order``, which must be unique per row."""
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = _order_columns(order)
-    ranged = (df.repartitionByRange(max(1, buckets), *ordering)
-              .withColumn("_bucket", F.spark_partition_id()))
-    numbered = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(*ordering)))
-    ensure_checkpoint_dir(spark)
+    count = [] if buckets is None else [max(1, buckets)]
+    # The id holds the partition number above its lowest 33 bits and the row's place in the partition in them.
+    row = F.col("_row")
+    numbered = (df.repartitionByRange(*count, *ordering).sortWithinPartitions(*ordering)
+                .withColumn("_row", F.monotonically_increasing_id())
+                .withColumn("_bucket", F.shiftright(row, 33)).withColumn("_pos", row - F.shiftleft(F.col("_bucket"), 33) + 1)
+                .drop("_row"))
+    ensure_checkpoint_dir(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
     sizes = numbered.groupBy("_bucket").agg(F.max("_pos").alias("_size"))
     offsets = sizes.select(

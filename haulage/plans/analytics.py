@@ -460,8 +460,12 @@ def shipment_wide(shipments: DataFrame, accounts: DataFrame, places: DataFrame,
 
 
 def write_shipment_wide(wide: DataFrame, path: str) -> None:
-    """Store the wide table partitioned by departure month (``departure_month``, null when not departed)."""
-    (wide.withColumn("departure_month", F.date_format("departed_at", "yyyy-MM"))
+    """Store the wide table partitioned by departure month (``departure_month``, null when not departed).
+
+    Rebalancing brings a month's rows together and splits large months, so the number of files follows the size
+    of the data, not tasks times months.
+    """
+    (wide.withColumn("departure_month", F.date_format("departed_at", "yyyy-MM")).hint("rebalance", "departure_month")
      .write.mode("overwrite").partitionBy("departure_month").parquet(path))
 
 

@@ -18,17 +18,18 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 WAREHOUSE_KEY = "spark.haulage.warehouse.dir"
 
 
-def build_session(master: str = "local[*]", partitions: int = 8, app: str = "haulage",
+def build_session(master: str = "local[*]", partitions: int | None = None, app: str = "haulage",
                   checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the plans are written for.
 
     Adaptive execution stays on so that Spark can coalesce small shuffle
     partitions, switch a join to broadcast once a side proves small, and
     split skewed join partitions (one client holds a tenth of all shipments).
+    ``partitions`` is the number of shuffle partitions; without it Spark's own
+    setting holds, which a cluster sets to suit its size.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -36,6 +37,8 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "hau
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     for key, value in (extra or {}).items():
