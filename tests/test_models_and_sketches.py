@@ -45,17 +45,19 @@ def test_late_arrival_ranks_late_trips_first(odd):
     assert auc >= 0.60
 
 
-def test_demand_forecast_on_a_held_out_month(odd):
-    t = odd
-    monthly = {(r.dest_region, r.month): r.shipments for r in
-               models.monthly_demand(t["shipments"], t["shipment_routes"], t["routes"], t["places"]).collect()}
-    target = dt.date(2025, 6, 1)
-    fc = models.demand_forecast(t["shipments"], t["shipment_routes"], t["routes"], t["places"],
-                                last_month=dt.date(2025, 5, 1)).collect()
-    assert fc and all(r.month == target and r.forecast_shipments >= 0 for r in fc)
-    err = np.mean([abs(r.forecast_shipments - monthly.get((r.dest_region, target), 0)) for r in fc])
-    naive = np.mean([abs(r.recent_monthly_mean - monthly.get((r.dest_region, target), 0)) for r in fc])
-    assert err <= naive * 1.25
+def test_demand_forecast_beats_the_monthly_mean_on_held_out_months(spark):
+    # The largest tables: with a handful of shipments per region and month, noise hides any difference.
+    tables = list(read_tables(spark, data_dir("sf0.1"), ["shipments", "shipment_routes", "routes", "places"]).values())
+    monthly = {(r.dest_region, r.month): r.shipments for r in models.monthly_demand(*tables).collect()}
+    err = naive = 0.0
+    for month in (2, 4, 6, 8, 10, 11):
+        forecast = models.demand_forecast(*tables, last_month=dt.date(2025, month, 1)).collect()
+        assert forecast and all(r.month == dt.date(2025, month + 1, 1) and r.forecast_shipments >= 0 for r in forecast)
+        for r in forecast:
+            true = monthly.get((r.dest_region, r.month), 0)
+            err += abs(r.forecast_shipments - true)
+            naive += abs(r.recent_monthly_mean - true)
+    assert err < naive
 
 
 def test_client_segments_cover_every_client(odd):
