@@ -47,6 +47,11 @@ def distinct_links(links: DataFrame, key: str = KEY) -> DataFrame:
     return links.repartition(key).dropDuplicates()
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows, each as often as the other."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 # DuckDB reference for the reduction above, as common table expressions that the reports'
 # reference queries start from: cur (current shipments) and the three distinct link tables.
 _CURRENT_ORDER_SQL = ", ".join(

@@ -17,7 +17,7 @@ from haulage.functions.text import canonical
 from haulage.operators.current import CURRENT_SHIPMENTS_CTE_SQL, current_records, distinct_links
 from haulage.operators.keys import dense_key_table
 from haulage.plans.integrity import validation_report
-from haulage.plans.warehouse import CALENDAR_DAYS, DEFAULT_AS_OF, dim_client, dim_route, dim_vehicle
+from haulage.plans.warehouse import CALENDAR_DAYS, DEFAULT_AS_OF, costs_fit, dim_client, dim_route, dim_vehicle
 from haulage.schema import (
     LINK_TABLES, OPERATIONAL_SCHEMAS, OPERATIONAL_TABLES, PRIMARY_KEYS, REQUIRED_REFERENCES,
     SHIPMENT_COLUMNS,
@@ -265,12 +265,13 @@ def fact_load_rejects(tables: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_
     """Current shipments with no fact row and the first reason that applies.
 
     Reasons, in order: no_departure, outside_calendar, unknown_client,
-    unknown_vehicle, no_route (no route link whose route has a dimension row).
+    unknown_vehicle, no_route (no route link whose route has a dimension row),
+    cost_too_large (a cost, or their sum, does not fit its column).
     Each lookup is a join against distinct ids, so the flags cost one
     shuffle each and never repeat a shipment.
     """
     t = tables
-    cur = current_records(t["shipments"]).select("shipment_id", "client_id", "plate", "departed_at")
+    cur = current_records(t["shipments"]).select("shipment_id", "client_id", "plate", "departed_at", costs_fit().alias("_fits"))
     start = as_of - dt.timedelta(days=CALENDAR_DAYS - 1)
     clients = dim_client(t["accounts"], t["places"]).select("client_id").distinct() \
         .withColumn("_client", F.lit(True))
@@ -286,7 +287,8 @@ def fact_load_rejects(tables: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_
               .when((day < F.lit(start)) | (day > F.lit(as_of)), F.lit("outside_calendar"))
               .when(F.col("_client").isNull(), F.lit("unknown_client"))
               .when(F.col("_vehicle").isNull(), F.lit("unknown_vehicle"))
-              .when(F.col("_route").isNull(), F.lit("no_route")))
+              .when(F.col("_route").isNull(), F.lit("no_route"))
+              .when(~F.col("_fits"), F.lit("cost_too_large")))
     return (flagged.select("shipment_id", reason.alias("reason"), "departed_at")
             .where(F.col("reason").isNotNull()))
 

@@ -5,31 +5,30 @@ current record of every shipment in Spark's state store, as a streaming
 ``max`` over a struct of (updated_at, then every column in declared order).
 Struct order is field by field with nulls lowest, which is exactly the
 current-record rule, and the state lives in the JVM, so no row passes
-through Python. Each micro-batch writes the records it changed to
-``<target>/changes/batch_id=<n>``; the write overwrites that batch's folder,
-so a batch replayed after a failure is written once. Progress and state live
-in ``<target>/checkpoint``: a stopped query restarts where it left off, with
-no row lost or counted twice.
+through Python. Each micro-batch publishes the records it changed, and these are
+merged into one table with one row per shipment (``haulage.sources.batches``).
+Progress and state live in ``<target>/checkpoint``: a stopped query restarts
+where it left off, with no row lost or counted twice.
 
 Rows may arrive long after their ``updated_at`` (45 days in the feed). The
 state keeps every shipment's record, so a late row still counts, and a row
 older than the kept one never wins the ``max``.
 
-The views read the change table: a shipment's change from the latest batch
-is its current record; daily departures and open shipments are computed
-from those current records, so a newer record that moves or removes a
-departure moves or removes it in the views.
+The views are computed from the current records, so a newer record that moves
+or removes a departure moves or removes it in the views.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from haulage.operators.current import CURRENT_SHIPMENTS_CTE_SQL
 from haulage.schema import OPERATIONAL_SCHEMAS, SHIPMENT_COLUMNS
 from haulage.session import scratch_path
+from haulage.sources import batches
 
 
 def shipment_stream(spark: SparkSession, folder: str, pattern: str = "shipments*.parquet",
@@ -55,9 +54,17 @@ STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Batches that a running feed publishes before it merges them.
+MERGE_EVERY = 50
+
+
 def start_feed(spark: SparkSession, folder: str, target: str, files_per_batch: int | None = None,
-               available_now: bool = True):
-    """Start (or resume) the feed query writing changes under ``target``; returns the query.
+               available_now: bool = True, derive: Callable[[DataFrame, int], dict[str, DataFrame]] | None = None,
+               names: Iterable[str] = (batches.RECORDS,), fixed: Iterable[str] = ()):
+    """Start (or resume) the feed query that keeps the tables under ``target`` current; returns the query.
+
+    ``derive`` makes further tables from a batch's changed records; ``names`` are all tables that batches write, and
+    ``fixed`` those stored beside them.
 
     The state holds one record per shipment ever seen, so unless the session
     names a state store it is kept in RocksDB, which spills to local disk and
@@ -65,10 +72,12 @@ def start_feed(spark: SparkSession, folder: str, target: str, files_per_batch: i
     """
     if not spark.conf.get(STATE_PROVIDER_KEY, None):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
-    changes_path = f"{target.rstrip('/')}/changes"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
+        own = batch.sparkSession
+        batches.publish_batch(own, target, batch_id + 1, batch, derive)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            batches.merge(own, target, names, fixed)
 
     writer = (current_changes(shipment_stream(spark, folder, files_per_batch=files_per_batch))
               .writeStream.outputMode("update")
@@ -78,50 +87,45 @@ def start_feed(spark: SparkSession, folder: str, target: str, files_per_batch: i
     return writer.start()
 
 
-def run_feed(spark: SparkSession, folder: str, target: str, files_per_batch: int | None = None) -> None:
-    """Process every file that has arrived, then stop."""
-    query = start_feed(spark, folder, target, files_per_batch)
+def run_feed(spark: SparkSession, folder: str, target: str, files_per_batch: int | None = None,
+             derive: Callable[[DataFrame, int], dict[str, DataFrame]] | None = None,
+             names: Iterable[str] = (batches.RECORDS,), fixed: Iterable[str] = ()) -> None:
+    """Process every file that has arrived, merge the result, then stop."""
+    query = start_feed(spark, folder, target, files_per_batch, derive=derive, names=names, fixed=fixed)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    batches.merge(spark, target, names, fixed)
 
 
-def read_changes(spark: SparkSession, target: str) -> DataFrame:
-    schema = T.StructType(OPERATIONAL_SCHEMAS["shipments"].fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/changes")
-
-
-def current_from_changes(changes: DataFrame) -> DataFrame:
-    """Each shipment's change from the latest batch that touched it: its current record."""
-    last = Window.partitionBy("shipment_id").orderBy(F.col("batch_id").desc())
-    return changes.withColumn("_n", F.row_number().over(last)).where(F.col("_n") == 1).drop("_n", "batch_id")
+def read_shipments(spark: SparkSession, target: str) -> DataFrame:
+    """The current record of every shipment."""
+    return batches.read_current(spark, target)[batches.RECORDS].select(*SHIPMENT_COLUMNS)
 
 
-def current_status(changes: DataFrame) -> DataFrame:
+def current_status(current: DataFrame) -> DataFrame:
     """One row per shipment: status and times of its current record."""
-    return current_from_changes(changes).select("shipment_id", "status", "departed_at", "arrived_at",
-                                                "updated_at")
+    return current.select("shipment_id", "status", "departed_at", "arrived_at", "updated_at")
 
 
-def daily_departures(changes: DataFrame) -> DataFrame:
+def daily_departures(current: DataFrame) -> DataFrame:
     """Shipments and tons per departure day among the current records."""
-    return (current_from_changes(changes).where(F.col("departed_at").isNotNull())
+    return (current.where(F.col("departed_at").isNotNull())
             .groupBy(F.to_date("departed_at").alias("day"))
             .agg(F.count("*").alias("departures"),
                  F.coalesce(F.sum("weight_tons"), F.lit(0)).cast("decimal(20,2)").alias("tons")))
 
 
-def open_shipments(changes: DataFrame) -> DataFrame:
+def open_shipments(current: DataFrame) -> DataFrame:
     """Shipments whose current record has departed and has no arrival."""
-    return (current_from_changes(changes)
-            .where(F.col("departed_at").isNotNull() & F.col("arrived_at").isNull())
+    return (current.where(F.col("departed_at").isNotNull() & F.col("arrived_at").isNull())
             .select("shipment_id", "client_id", "plate", "departed_at"))
 
 
 def _run(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_path(spark, "shipment-feed")
     run_feed(spark, root, target)
-    return read_changes(spark, target)
+    return read_shipments(spark, target)
 
 
 def run_stream_shipment_status(spark: SparkSession, root: str) -> DataFrame:
