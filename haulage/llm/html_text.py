@@ -1,14 +1,15 @@
 """Extract the main text of web pages.
 
 The standard library's parser streams a page's tags and text. They become lines, one for each block (heading,
-paragraph, list item, cell, ...), each with its text, the tags in it and the region it stands in. Text inside
+paragraph, list item, cell, ...), each with its text, the tags in it and the containers it stands in. Text inside
 elements that never hold the article (``SKIPPED``), or whose class or id marks them as such (``MARKS``), is left
 out at once.
 
-What remains is judged by density: characters for each tag of a line, smoothed over the lines around it with a
-Gaussian. Lines above the threshold, half a standard deviation below the page's mean, are content, and a region is taken whole
-if any of its lines is, so that short paragraphs between long ones stay. Where the page marks its article
-(``article`` or ``main``), the regions outside it don't count.
+Where the page marks its article (``article`` or ``main``), all that remains in it is the main text. Elsewhere the
+page's outermost ``div`` elements are judged whole, by density: characters for each tag of a line, smoothed over the
+lines around it in the same container with a Gaussian. A container with a line above the threshold, half a standard
+deviation below the page's mean, is content. So is all that stands between two such containers, and a heading right
+before the first.
 
 A null page is an empty one, and an empty page gives an empty text. Rows are independent, and repeated pages repeat.
 """
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,7 @@ MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcr
 WHOLE_MARKS = frozenset(["header", "footer", "site-header", "site-footer", "page-header", "page-footer"])
 BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main "
                    "ol p pre section summary table tbody td tfoot th thead tr ul".split())
-REGIONS = frozenset("article main section div td body".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
 
@@ -43,26 +46,26 @@ SMOOTHING_LINES = 1.5
 
 
 class Lines(HTMLParser):
-    """Collects (text, tags, region, whether in an article) for every block of a page."""
+    """Collects (text, tags, containers from the outermost on, whether in an article, whether a heading) for every block of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool, bool]] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, region, in an article, skipped
-        self.tags = self.regions = 0
+        self.open: list[tuple[str, tuple[int, ...], bool, bool]] = [("", (), False, False)]  # tag, containers, in an article, skipped
+        self.tags = self.containers = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            _, region, article, _ = self.open[-1]
-            self.lines.append((text, self.tags, region, article))
+            tag, within, article, _ = self.open[-1]
+            self.lines.append((text, self.tags, within, article, tag in HEADINGS))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        _, region, article, skipped = self.open[-1]
+        _, within, article, skipped = self.open[-1]
         if skipped:
             if tag not in VOID:
-                self.open.append((tag, region, article, True))
+                self.open.append((tag, within, article, True))
             return
         if tag in BLOCKS:
             self.end_line()
@@ -76,10 +79,10 @@ class Lines(HTMLParser):
         skipped = tag in SKIPPED or any(marked(value) for name, value in attrs if name in ("class", "id") and value)
         if skipped:
             self.end_line()
-        elif tag in REGIONS:
-            self.regions += 1
-            region = self.regions
-        self.open.append((tag, region, article or tag in ARTICLE, skipped))
+        elif tag == "div":
+            self.containers += 1
+            within = (*within, self.containers)
+        self.open.append((tag, within, article or tag in ARTICLE, skipped))
 
     def handle_endtag(self, tag: str) -> None:
         for place in range(len(self.open) - 1, 0, -1):
@@ -109,19 +112,32 @@ def smooth(values: np.ndarray, lines: float = SMOOTHING_LINES) -> np.ndarray:
     return full / np.convolve(np.ones(len(values)), weights)[reach:reach + len(values)]
 
 
+def dense_part(lines: list[tuple[str, int, tuple[int, ...], bool, bool]]) -> slice:
+    """The lines from the first dense container to the last, with the headings before them."""
+    paths = [within for _, _, within, _, _ in lines]
+    shared = len(commonprefix([min(paths), max(paths)]))
+    if shared and min(map(len, paths)) == shared:  # one container holds the page and has text of its own
+        return slice(None)
+    groups = [list(group) for _, group in groupby(lines, lambda line: line[2][shared:shared + 1])]
+    density = [smooth(np.array([len(text) / (tags + 1) for text, tags, *_ in group])) for group in groups]
+    every = np.concatenate(density)
+    dense = np.repeat([x.max() >= every.mean() - every.std() / 2 for x in density], [len(x) for x in density]).nonzero()[0]
+    first = int(dense[0])
+    while first and lines[first - 1][4]:
+        first -= 1
+    return slice(first, int(dense[-1]) + 1)
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the main text, joined by line feeds."""
     page = Lines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if x[3]] or page.lines
-    if not lines:
-        return ""
-    density = smooth(np.array([len(text) / (tags + 1) for text, tags, _, _ in lines]))
-    dense = density >= density.mean() - density.std() / 2
-    taken = {region for (_, _, region, _), above in zip(lines, dense) if above}
-    return "\n".join(text for text, _, region, _ in lines if region in taken)
+    lines = [x for x in page.lines if x[3]]
+    if not lines and page.lines:
+        lines = page.lines[dense_part(page.lines)]
+    return "\n".join(text for text, *_ in lines)
 
 
 def extract(html: Column) -> Column:

@@ -188,3 +188,14 @@ def test_html_text():
       <p>First <b>long</b>\n paragraph<br>goes on.<p>Short.<aside>Side</aside><form>Send</form><div class="comments"><p>Reader</p></div></article><footer>End</footer>"""
     assert html_text.main_text(page) == "A & B\nFirst long paragraph goes on.\nShort."
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
+
+
+def test_short_lines_stay_with_the_prose_around_them():
+    long = "A long paragraph of the article. " * 12
+    parts = ["A headline of about forty characters", *[long.strip()] * 6, "A short section.", long.strip(), "1", "2", "3", "The end."]
+    inner = (f"<h1>{parts[0]}</h1><div>{f'<p>{long}</p>' * 6}</div><section><p>A short section.</p></section><section><p>{long}</p></section>"
+             "<table><tr><td>1</td><td>2</td><td>3</td></tr></table><div><p>The end.</p></div>")
+    links = "<div><ul>" + "<li><a href='/'>Link</a></li>" * 9 + "</ul></div>"
+    for page in (f"<article>{inner}</article>", f"<main>{inner}</main>", f"<div>{inner}</div>", f"<div>{links}<div>{inner}</div>{links}</div>"):
+        assert html_text.main_text(f"<html><body>{page}</body></html>").split("\n") == parts
+    assert html_text.main_text(f"<body>{links}<h1>Head</h1><div>{f'<p>{long}</p>' * 6}</div>{links}").split("\n") == ["Head", *[long.strip()] * 6]
