@@ -3,7 +3,8 @@
 The standard library's parser streams a page's tags and text. They become lines, one for each block (heading,
 paragraph, list item, cell, ...), each with its text, the tags in it and the containers it stands in. Text inside
 elements that never hold the article (``SKIPPED``), or whose class or id marks them as such (``MARKS``), is left
-out at once.
+out. A class or id never leaves out the page, its article, or an element around the article. Only readers' comments
+and related texts, which can be articles too, stay out where they follow the page's own.
 
 Where the page marks its article (``article`` or ``main``), all that remains in it is the main text. Elsewhere the
 page's outermost ``div`` elements are judged whole, by density: characters for each tag of a line, smoothed over the
@@ -20,6 +21,7 @@ import re
 from html.parser import HTMLParser
 from itertools import groupby
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,78 +32,124 @@ from haulage.llm.texts import read_table
 
 SKIPPED = frozenset("head script style template noscript nav header footer aside form button select textarea menu dialog "
                     "iframe object svg math canvas audio video".split())
-#: Words of a class or id that mark menus, notices, adverts, comments and the like.
+#: Classes and ids, or their last words ("left-sidebar"), that mark menus, notices, adverts, comments and the like.
 MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer menu "
                   "modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor "
                   "sponsored subscribe toolbar widget".split())
-#: The same, where they are the whole class or id: with more to it, they may mark the head of the article.
+#: Last words that only say what form the marked thing has ("share-buttons").
+FORMS = frozenset("area box buttons consent icons links list posts signup slot unit".split())
+#: First words that tell what a page or an article has, not what the element is ("has-sidebar").
+STATES = frozenset("has hide is no one show two with without".split())
+#: The same as ``MARKS``, where they are the whole class or id: with more to it, they may mark the head of the article.
 WHOLE_MARKS = frozenset(["header", "footer", "site-header", "site-footer", "page-header", "page-footer"])
+#: Marks of elements that hold articles other than the page's.
+OTHERS = frozenset(["comment", "comments", "related"])
 BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main "
                    "ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
+UNMARKED = ARTICLE | {"html", "body"}
 
 SMOOTHING_LINES = 1.5
 
 
+class Line(NamedTuple):
+    text: str
+    tags: int
+    within: tuple[int, ...]  # containers, from the outermost on
+    article: bool
+    heading: bool
+    marks: tuple[int, ...]
+
+
+class Open(NamedTuple):
+    """An element whose end has not come yet."""
+
+    tag: str
+    within: tuple[int, ...] = ()
+    article: bool = False
+    skipped: bool = False
+    marks: tuple[int, ...] = ()  # the marked elements around it, and itself if it is one
+    other: bool = False  # whether one of them holds articles other than the page's
+
+
 class Lines(HTMLParser):
-    """Collects (text, tags, containers from the outermost on, whether in an article, whether a heading) for every block of a page."""
+    """Collects a line for every block of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], bool, bool]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, tuple[int, ...], bool, bool]] = [("", (), False, False)]  # tag, containers, in an article, skipped
-        self.tags = self.containers = 0
+        self.open = [Open("")]
+        self.tags = self.elements = 0
+        self.around_article: set[int] = set()
+        self.article_seen = False
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            tag, within, article, _ = self.open[-1]
-            self.lines.append((text, self.tags, within, article, tag in HEADINGS))
+            last = self.open[-1]
+            self.lines.append(Line(text, self.tags, last.within, last.article, last.tag in HEADINGS, last.marks))
         self.parts, self.tags = [], 0
 
+    def unmarked_lines(self) -> list[Line]:
+        """The lines in no marked element, but for those around the article."""
+        return [line for line in self.lines if self.around_article.issuperset(line.marks)]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        _, within, article, skipped = self.open[-1]
-        if skipped:
+        last = self.open[-1]
+        if last.skipped:
             if tag not in VOID:
-                self.open.append((tag, within, article, True))
+                self.open.append(last._replace(tag=tag))
             return
         if tag in BLOCKS:
             self.end_line()
-            if tag == self.open[-1][0] and tag in ("p", "li", "dt", "dd", "tr", "td", "th"):  # its end tag may be left out
+            if tag == last.tag and tag in ("p", "li", "dt", "dd", "tr", "td", "th"):  # its end tag may be left out
                 self.open.pop()
+                last = self.open[-1]
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
-        skipped = tag in SKIPPED or any(marked(value) for name, value in attrs if name in ("class", "id") and value)
-        if skipped:
+        self.elements += 1
+        if tag in ARTICLE and not (last.other and self.article_seen):
+            self.around_article.update(last.marks)
+            self.article_seen |= tag == "article"
+        found = set() if tag in UNMARKED else {mark for name, value in attrs if name in ("class", "id") and value for mark in marks(value)}
+        if found or tag in SKIPPED:
             self.end_line()
-        elif tag == "div":
-            self.containers += 1
-            within = (*within, self.containers)
-        self.open.append((tag, within, article or tag in ARTICLE, skipped))
+        self.open.append(Open(
+            tag, (*last.within, self.elements) if tag == "div" else last.within, last.article or tag in ARTICLE, tag in SKIPPED,
+            (*last.marks, self.elements) if found else last.marks, last.other or not OTHERS.isdisjoint(found)))
 
     def handle_endtag(self, tag: str) -> None:
         for place in range(len(self.open) - 1, 0, -1):
-            if self.open[place][0] == tag:
-                if tag in BLOCKS and not self.open[-1][3]:
+            if self.open[place].tag == tag:
+                last = self.open[-1]
+                if not last.skipped and (tag in BLOCKS or last.marks != self.open[place - 1].marks):
                     self.end_line()
                 del self.open[place:]
                 break
         self.tags += 1
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][3]:
+        if not self.open[-1].skipped:
             self.parts.append(data)
 
 
-def marked(value: str) -> bool:
-    """Whether a class or id names something other than the article."""
-    value = value.lower()
-    return not MARKS.isdisjoint(re.split(r"[^a-z]+", value)) or not WHOLE_MARKS.isdisjoint(value.split())
+def marks(value: str) -> set[str]:
+    """What a class or id names other than the article, if anything."""
+    found = set()
+    for name in value.lower().split():
+        words = re.findall("[a-z]+", name)
+        if len(words) > 1 and words[-1] in FORMS:
+            words.pop()
+        if name in WHOLE_MARKS:
+            found.add(name)
+        elif words and words[-1] in MARKS and words[0] not in STATES:
+            found.add(words[-1])
+    return found
 
 
 def smooth(values: np.ndarray, lines: float = SMOOTHING_LINES) -> np.ndarray:
@@ -112,18 +160,18 @@ def smooth(values: np.ndarray, lines: float = SMOOTHING_LINES) -> np.ndarray:
     return full / np.convolve(np.ones(len(values)), weights)[reach:reach + len(values)]
 
 
-def dense_part(lines: list[tuple[str, int, tuple[int, ...], bool, bool]]) -> slice:
+def dense_part(lines: list[Line]) -> slice:
     """The lines from the first dense container to the last, with the headings before them."""
-    paths = [within for _, _, within, _, _ in lines]
+    paths = [line.within for line in lines]
     shared = len(commonprefix([min(paths), max(paths)]))
     if shared and min(map(len, paths)) == shared:  # one container holds the page and has text of its own
         return slice(None)
-    groups = [list(group) for _, group in groupby(lines, lambda line: line[2][shared:shared + 1])]
-    density = [smooth(np.array([len(text) / (tags + 1) for text, tags, *_ in group])) for group in groups]
+    groups = [list(group) for _, group in groupby(lines, lambda line: line.within[shared:shared + 1])]
+    density = [smooth(np.array([len(line.text) / (line.tags + 1) for line in group])) for group in groups]
     every = np.concatenate(density)
     dense = np.repeat([x.max() >= every.mean() - every.std() / 2 for x in density], [len(x) for x in density]).nonzero()[0]
     first = int(dense[0])
-    while first and lines[first - 1][4]:
+    while first and lines[first - 1].heading:
         first -= 1
     return slice(first, int(dense[-1]) + 1)
 
@@ -134,10 +182,11 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if x[3]]
-    if not lines and page.lines:
-        lines = page.lines[dense_part(page.lines)]
-    return "\n".join(text for text, *_ in lines)
+    every = page.unmarked_lines()
+    lines = [line for line in every if line.article]
+    if every and not lines:
+        lines = every[dense_part(every)]
+    return "\n".join(line.text for line in lines)
 
 
 def extract(html: Column) -> Column:

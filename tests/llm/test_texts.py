@@ -199,3 +199,14 @@ def test_short_lines_stay_with_the_prose_around_them():
     for page in (f"<article>{inner}</article>", f"<main>{inner}</main>", f"<div>{inner}</div>", f"<div>{links}<div>{inner}</div>{links}</div>"):
         assert html_text.main_text(f"<html><body>{page}</body></html>").split("\n") == parts
     assert html_text.main_text(f"<body>{links}<h1>Head</h1><div>{f'<p>{long}</p>' * 6}</div>{links}").split("\n") == ["Head", *[long.strip()] * 6]
+
+
+def test_classes_leave_out_no_article():
+    text = "<h1>Head</h1><p>The article.</p>"
+    for page in (f'<html class="widget"><body class="has-sidebar">{text}', f'<div class="content with-sidebar">{text}</div>',
+                 f'<main id="social">{text}</main>', f'<article class="post comments-open">{text}</article>', f'<article class="menu">{text}</article>',
+                 f'<div class="widget"><div id="promo"><article>{text}</article></div></div>', f'<main><div class="related">{text.join(["<article>", "</article>"])}</div>'):
+        for marked in ("left-sidebar", "x nav", "share-buttons", "ad-1"):
+            assert html_text.main_text(page + f'<div class="{marked}"><p>Other</p></div>') == "Head\nThe article.", (page, marked)
+    comments = '<section id="comments"><article class="comment"><p>Reader</p></article></section>'
+    assert html_text.main_text(f"<main><article>{text}{comments}</article>{comments}</main>") == "Head\nThe article."
