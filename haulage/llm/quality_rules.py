@@ -6,8 +6,9 @@ A text is kept if
 
 - it has at least ``MIN_WORDS`` words, and at most half of them stand in three-word windows that occur twice;
 - its zstandard ratio (compressed size by size) lies within the band for its length (``BANDS``);
-- and so does the ratio of at least three quarters of its fixed chunks (``CHUNK_BAND``), so that one
-  clean half cannot hide a junk half.
+- and so does the ratio of at least three quarters of its chunks (``CHUNKS``), so that one clean half cannot hide
+  a junk half. Chunks have a fixed size and lie evenly from the text's start to its end, overlapping where it is no
+  multiple of that size. Only a text shorter than the smallest chunk has none.
 
 Words are runs of anything but ASCII white space. A null text has no words and is rejected.
 """
@@ -16,7 +17,6 @@ from __future__ import annotations
 
 from collections import Counter
 from functools import lru_cache
-from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -34,9 +34,8 @@ LEVEL = 3
 BANDS = [(0, 0.0, 9.0), (200, 0.57, 0.90), (400, 0.52, 0.80), (800, 0.475, 0.72), (1600, 0.455, 0.66), (3200, 0.43, 0.62),
          (6400, 0.41, 0.60), (12800, 0.395, 0.60), (51200, 0.36, 0.60)]
 
-CHUNK_BYTES = 2048
-#: Lowest and highest ratio of a chunk of ``CHUNK_BYTES``.
-CHUNK_BAND = (0.40, 0.70)
+#: From this many bytes of text on: the size of a chunk, and the lowest and highest ratio of one.
+CHUNKS = [(256, 256, 0.50, 0.88), (4096, 2048, 0.40, 0.70)]
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -60,15 +59,25 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
+def chunks(data: bytes, size: int) -> list[bytes]:
+    """As few chunks of this size as hold the whole text, evenly spaced."""
+    count = -(-len(data) // size)
+    starts = [i * (len(data) - size) // max(count - 1, 1) for i in range(count)]
+    return [data[i:i + size] for i in starts]
+
+
 def in_band(data: bytes) -> bool:
     """Whether the whole text and most of its chunks compress like prose."""
-    size = _compressor().compress
+    compress = _compressor().compress
     low, high = next((a, b) for n, a, b in reversed(BANDS) if len(data) >= n)
-    if not low * len(data) <= len(size(data)) <= high * len(data):
+    if not low * len(data) <= len(compress(data)) <= high * len(data):
         return False
-    chunks = [data[i:j] for i, j in pairwise(range(0, len(data) + 1, CHUNK_BYTES))]
-    odd = sum(not CHUNK_BAND[0] * CHUNK_BYTES <= len(size(x)) <= CHUNK_BAND[1] * CHUNK_BYTES for x in chunks)
-    return 4 * odd <= len(chunks)
+    for least, size, low, high in reversed(CHUNKS):
+        if len(data) >= least:
+            parts = chunks(data, size)
+            odd = sum(not low * size <= len(compress(x)) <= high * size for x in parts)
+            return 4 * odd <= len(parts)
+    return True
 
 
 def judge(text: str | None) -> tuple[int, int, int, int, int, bool, bool]:

@@ -1,5 +1,6 @@
 """The text operators on small made-up rows: brute-force results, exact round trips and odd rows."""
 
+import base64
 import hashlib
 import math
 import os
@@ -153,6 +154,20 @@ def test_quality_rules(table):
     assert quality_rules.measure(table).count() == len(ROWS)
 
 
+def test_junk_shows_anywhere_in_a_text():
+    made = random.Random(3)
+    words = ["".join(made.choices("etaoinshrdlucmfwyp", range(18, 0, -1), k=made.randint(2, 8))) for _ in range(3000)]
+    clean = " ".join(made.choices(words, [1 / (i + 60) for i in range(3000)], k=3000))
+    noise = base64.b64encode(made.randbytes(9000)).decode()  # made up for the test
+    for size, junk in ((600, 240), (1900, 800), (4095, 1600), (6143, 2047), (9000, 3400)):
+        assert quality_rules.judge(clean[:size])[6], size
+        assert not quality_rules.judge(clean[:size - junk] + noise[:junk])[6], size
+        assert not quality_rules.judge(noise[:junk] + " " + clean[:size - junk - 1])[6], size
+    for size in (256, 257, 511, 512, 5000):
+        parts = quality_rules.chunks(bytes(range(256)) * 20, size)
+        assert {len(x) for x in parts} == {size} and parts[-1][-1] == 255
+
+
 def test_language(table):
     rows = language_id.predict(table).collect()
     known = {i: lang for i, _, lang in ROWS[:40]}
