@@ -8,10 +8,12 @@ word of the training texts, by the expected uses of each piece.
 Every text gets two log10 probabilities from this:
 
 - ``lattice_score``, of its exact spelling: the sum over its words. Long new words make it very low.
-- ``score``, which compares with plain word counts. Those give all words that training has not seen one shared
-  outcome. Here such words have ``CELLS`` outcomes, by how improbable their bytes are to the lattice, so that a
-  plausible new word costs little and noise costs much. Words seen once show how often each occurs. Known words
-  are scored by their counts, less a discount that pays for the new ones.
+- ``score``, where the lattice also holds every training word as one whole piece. A known word's probability is the
+  sum over all its segmentations, with the whole piece among them: its count, less a discount, and the share of its
+  spelling in what the discounts free. To compare with plain word counts, which give all words that training has
+  not seen one shared outcome, such words have ``CELLS`` outcomes here, by how improbable their bytes are to the
+  lattice, so that a plausible new word costs little and noise costs much. They share what known spellings leave of
+  the freed probability, by how often words seen once fall in each.
 
 A text is its words (runs of anything but ASCII white space, A-Z lower-cased) and one end. ``base_score`` is the
 add-one word-count model for comparison.
@@ -188,21 +190,25 @@ def score_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
                       F.count_if(F.col("count") == 1).alias("once")).first()
     texts = blocks.select(F.sum(F.size(F.filter("held_out", lambda x: ~x)))).first()[0] or 0
     tokens, kinds = stats["tokens"] + texts, stats["words"] + (texts > 0)
-    discount = min(0.9, stats["once"] / stats["words"]) if stats["words"] else 0.5
+    discount = min(0.9, max(1, stats["once"]) / stats["words"]) if stats["words"] else 0.5
     end_known, end_score = int(texts > 0), math.log10(texts / tokens if texts else 0.5)
 
     scored = word_scores(words, train_pieces(known.select("word"), path)).withColumn("cell", F.least(
         F.lit(CELLS - 1), F.floor(-10 / math.log(10) * F.col("lattice") / F.octet_length("word"))).cast("int")).checkpoint()
-    once = {r["cell"]: r["count"] for r in scored.where("count = 1").groupBy("cell").count().collect()}
+    cells = {r["cell"]: r for r in scored.where("count > 0").groupBy("cell").agg(
+        F.count_if(F.col("count") == 1).alias("once"), F.sum(F.exp("lattice")).alias("spelled")).collect()}
+    once = [cells[i]["once"] if i in cells else 0 for i in range(CELLS)]
     freed = discount * stats["words"] / tokens if stats["words"] else 0.5
-    new = np.log10([freed * (once.get(i, 0) + 1) / (stats["once"] + CELLS) for i in range(CELLS)])
+    left = freed * (1 - sum(r["spelled"] for r in cells.values()))
+    new = np.log10([left * (n + 1) / (stats["once"] + CELLS) for n in once])
     returned = listed.select("block", "place", "word").join(scored, "word").select(
         F.col("block").alias("of_block"), "place", "count", "lattice", "cell")
 
     def add_up(block: pa.Table, found: pa.Table) -> pa.Table:
         order = np.argsort(found["place"].to_numpy())
         count, lattice, cell = (found[c].to_numpy()[order] for c in ("count", "lattice", "cell"))
-        model = np.where(count > 0, np.log10(np.maximum(count - discount, 0.1) / max(tokens, 1)), new[cell])
+        whole = np.log(np.maximum(count - discount, 0.1) / max(tokens, 1))
+        model = np.where(count > 0, np.logaddexp(whole, math.log(freed) + lattice) / math.log(10), new[cell])
         base = np.log10((count + 1) / (tokens + kinds + 1))
         row = {c: block[c][0] for c in ("doc_ids", "held_out", "lengths", "word_ids")}
         lengths = row["lengths"].values.to_numpy().astype(np.int64)

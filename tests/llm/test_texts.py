@@ -198,6 +198,15 @@ def test_language_model(table):
         assert r.base_score == pytest.approx(want[r.doc_id]) and r.train_tokens == total and r.score <= 0
 
 
+def test_known_words_are_scored_over_all_their_segmentations(docs):
+    trained = [i for i in range(30) if zlib.crc32(str(i).encode()) % 7 != 2]
+    texts = dict(zip(trained, ["the", "xqzjv", "river river", "stone", "walked"]))
+    rows = lattice_lm.score_texts(docs([(i, text, "en") for i, text in texts.items()])).collect()
+    found = {texts[r.doc_id]: r for r in rows}
+    assert all(r.n_known == r.n_tokens for r in rows)
+    assert found["the"].base_score == found["xqzjv"].base_score and found["the"].score > found["xqzjv"].score + 1e-3
+
+
 def test_html_text():
     page = """<html><head><title>No</title></head><body><nav><p>Menu</p></nav><div class="cookie-notice">We use</div><article><h1>A &amp; B</h1>
       <p>First <b>long</b>\n paragraph<br>goes on.<p>Short.<aside>Side</aside><form>Send</form><div class="comments"><p>Reader</p></div></article><footer>End</footer>"""
