@@ -12,7 +12,7 @@ the recomputation after a lost executor do not grow with the number of rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulage.session import ensure_checkpoint_dir
@@ -56,16 +56,19 @@ def fewest_hops(sources: DataFrame, edges: DataFrame) -> DataFrame:
     return seen.select("source", "node", F.col("hops").cast("int"))
 
 
-def least_cost(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """Least total weight from every source along paths of one or more edges.
+def least_cost(sources: DataFrame, edges: DataFrame, within: int | None = None) -> DataFrame:
+    """Least total weight from every source along paths of one or more edges, of at most ``within`` if given.
 
     ``edges``: (src, dst, weight) with weight >= 0; parallel edges keep the
     least weight. Bellman-Ford relaxation: each round extends only the
     distances that improved in the round before, and stops when none does.
     """
+    def near(cost: str) -> Column:
+        return F.lit(True) if within is None else F.col(cost) <= within
+
     edges = _cut(edges.groupBy("src", "dst").agg(F.min("weight").alias("weight")))
     first = (sources.join(edges, sources["node"] == edges["src"])
-             .groupBy("source", F.col("dst").alias("node")).agg(F.min("weight").alias("cost")))
+             .groupBy("source", F.col("dst").alias("node")).agg(F.min("weight").alias("cost")).where(near("cost")))
     best = _cut(first, CHECKPOINT_EVERY)
     changed = best
     step = 0
@@ -73,7 +76,7 @@ def least_cost(sources: DataFrame, edges: DataFrame) -> DataFrame:
         step += 1
         cand = (changed.join(edges, changed["node"] == edges["src"])
                 .groupBy("source", F.col("dst").alias("node"))
-                .agg(F.min(F.col("cost") + F.col("weight")).alias("cand")))
+                .agg(F.min(F.col("cost") + F.col("weight")).alias("cand")).where(near("cand")))
         better = (cand.join(best, ["source", "node"], "left")
                   .where(F.col("cost").isNull() | (F.col("cand") < F.col("cost")))
                   .select("source", "node", F.col("cand").alias("cost")))

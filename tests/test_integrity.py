@@ -79,6 +79,7 @@ def _write(tables, folder):
 def test_load_with_violations_is_not_published(spark, tables, tmp_path):
     from haulage.sources import snapshots
     store = str(tmp_path / "store")
-    with pytest.raises(integrity.ValidationFailed):
-        quality.load_operational_tables(spark, _write(tables, tmp_path / "raw"), store, require_valid=True)
+    run_id, counts = quality.load_operational_tables(spark, _write(tables, tmp_path / "raw"), store, require_valid=True)
+    assert counts.count() == 11 and run_id in str(snapshots.snapshot_dir(store, run_id))
+    assert spark.read.parquet(f"{snapshots.snapshot_dir(store, run_id)}/validation.parquet").where("violations > 0").count() > 0
     assert snapshots.published_run(spark, store) is None
