@@ -1,4 +1,4 @@
-"""The route network: reachability, least estimated hours and connected parts.
+"""The route network: reachability, least estimated hours, connected parts and routes without an alternative.
 
 Routes are directed edges from origin to destination place; places need not
 exist in the places table. Searches start from the place of every
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulage.operators.bridges import critical_edges
 from haulage.operators.graph import fewest_hops, least_cost, min_label_components
 from haulage.sources.tables import read_tables
 
@@ -48,6 +49,12 @@ def route_components(routes: DataFrame) -> DataFrame:
                                                 F.col("size").cast("bigint"))
 
 
+def critical_routes(routes: DataFrame) -> DataFrame:
+    """Routes whose closure would cut places off, with the number of places in the smaller part. Routes can be used both ways."""
+    edges = routes.select(F.col("route_id").alias("edge"), F.col("origin_id").alias("src"), F.col("destination_id").alias("dst"))
+    return critical_edges(edges).select(F.col("edge").alias("route_id"), F.col("nodes_cut_off").alias("places_cut_off"))
+
+
 def run_route_reachability(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, ["routes", "centers"])
     return route_reachability(t["routes"], t["centers"])
@@ -60,3 +67,7 @@ def run_route_shortest_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def run_route_components(spark: SparkSession, root: str) -> DataFrame:
     return route_components(read_tables(spark, root, ["routes"])["routes"])
+
+
+def run_critical_routes(spark: SparkSession, root: str) -> DataFrame:
+    return critical_routes(read_tables(spark, root, ["routes"])["routes"])
