@@ -20,12 +20,12 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import unicodedata
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +37,6 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 CACHED_SLICES = 250_000
 
 LETTER, DIGIT, SIGN, SPACE, WHITE, BREAK, INNER_WHITE, SHORT, LONG = range(9)
-#: White space by the Unicode property; the controls U+001C to U+001F are not part of it.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 # States after a character: a new slice begins in any case; inside letters, digits, signs; inside white
 # space; after the space that leads the next slice; one or two more characters of a contraction.
@@ -47,13 +45,16 @@ FRESH, LETTERS, DIGITS, SIGNS, BLANKS, LED, ONE_MORE, TWO_MORE = range(8)
 
 @lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
-    """The class of every code point: letter, digit, space, other white space or sign."""
-    first = [unicodedata.category(chr(c))[0] for c in range(0x110000)]
-    kinds = np.array(first)
+    """The class of every code point: letter, digit, space, other white space or sign.
+
+    The tokenizer library says itself which characters match its pattern, since Python may know another Unicode version.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([i]): i for i in range(256)}
     classes = np.full(0x110000, SIGN, np.uint8)
-    classes[kinds == "L"] = LETTER
-    classes[kinds == "N"] = DIGIT
-    classes[WHITE_SPACE] = WHITE
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", DIGIT), (r"\s", WHITE)):
+        matches = tiktoken.Encoding("one class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}).encode_ordinary(every)
+        classes[np.frombuffer(bytes(matches).decode().encode("utf-32-le"), np.uint32)] = kind
     classes[0x20] = SPACE
     return classes
 

@@ -65,6 +65,14 @@ def test_byte_bpe_equals_the_library():
         assert ids.decode(part) == text.encode()
 
 
+def test_every_character_is_classed_as_the_library_does():
+    own, ids = bpe(), byte_bpe.Codec(byte_bpe.vocabulary_path())
+    texts = ["".join(f"{chr(c)}'s" for c in range(first, first + 256)) for first in range(0, 0x110000, 256) if not 0xD800 <= first < 0xE000]
+    got, counts = ids.encode(texts)
+    for text, part in zip(texts, np.split(got, np.cumsum(counts)[:-1])):
+        assert part.tolist() == own.encode_ordinary(text), hex(ord(text[0]))
+
+
 def test_round_trip_digests(table):
     found = Counter(tuple(r) for r in byte_bpe.round_trip(table).collect())
     want = Counter()
