@@ -5,13 +5,17 @@ language in fewer bytes. Each text is compressed whole once for each language, a
 ties go to the language with more labelled rows. A margin under ``MIN_MARGIN`` bytes to the second best is too
 narrow, and such a text is rejected (``kept`` is false), as is one that is null or has no letter (``und``).
 
-The dictionaries are fitted on a bounded sample: ``SAMPLE_ROWS`` labelled rows of each language, picked by a hash,
-with ``DICTIONARY_BYTES`` characters in all. One row in four, by its id, is held out of it for measuring.
+The dictionaries are fitted on a bounded sample: up to ``SAMPLE_ROWS`` labelled rows of each language, picked by a hash. The
+rows of a language share ``DICTIONARY_BYTES`` characters, so a rare one has longer stretches of fewer texts. A stretch begins
+anywhere in its text, also by a hash. One row in four, by its id, is held out of the sample for measuring.
+
+Without any labelled row no language can be told. Every text is then ``und``, and ``keep_known`` keeps all documents.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -42,12 +46,18 @@ def learn(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, dictionary_bytes: int
     if not counts:
         return []
     parts = 1 << 40
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items()
-                                        for x in (lang, min(parts, 2 * sample_rows * parts // n))]), F.col("lang"))
+
+    def of_language(value: Callable[[int], int]) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, value(n))]), F.col("lang"))
+
+    share = of_language(lambda n: min(parts, 2 * sample_rows * parts // n))
+    length = of_language(lambda n: dictionary_bytes // min(n, sample_rows))
+    starts = F.greatest(F.length("text") - length + 1, F.lit(1))
+    stretch = F.substring(F.col("text"), (F.pmod(F.xxhash64(F.lit("start"), "text"), starts) + 1).cast("int"), length.cast("int"))
     order = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
     texts = defaultdict(dict)
     for row in sorted(known.where(order < share).select(
-            "lang", order.alias("place"), F.substring("text", 1, dictionary_bytes // sample_rows).alias("text")).collect()):
+            "lang", order.alias("place"), stretch.alias("text")).collect()):
         if len(texts[row["lang"]]) < sample_rows:
             texts[row["lang"]][row["text"]] = None
     return [(lang, "\n".join(texts[lang]).encode()) for lang in sorted(texts, key=lambda x: (-counts[x], x))]
@@ -97,8 +107,9 @@ def predict(docs: DataFrame) -> DataFrame:
 
 
 def keep_known(docs: DataFrame) -> DataFrame:
-    """The documents whose language is clear, with their columns as they are."""
-    return docs.where(language(docs["text"], learn(docs))["kept"])
+    """The documents whose language is clear, with their columns as they are; all of them if no language is known."""
+    samples = learn(docs)
+    return docs.where(language(docs["text"], samples)["kept"]) if samples else docs
 
 
 def run_predict(spark: SparkSession, folder: str) -> DataFrame:

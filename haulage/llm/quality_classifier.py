@@ -100,7 +100,7 @@ def features(data: bytes) -> tuple[list[int], list[float]]:
     shapes = Counter(data.translate(SHAPE).split())
     size = min(4, len(words) // 50)
     varied = [int(10 * len(set(x)) / len(words)) for x in (words, zip(words, words[1:]))]
-    return ([place(b"shape " + s[:24]) for s in shapes] + [place(b"%s variety %d of %d" % (kind, x, size)) for kind, x in zip((b"word", b"pair"), varied)],
+    return ([crc32(s, len(SHAPE)) % FEATURES for s in shapes] + [place(b"%s variety %d of %d" % (kind, x, size)) for kind, x in zip((b"word", b"pair"), varied)],
             [math.sqrt(c / len(words)) for c in shapes.values()] + [1.0, 1.0])
 
 

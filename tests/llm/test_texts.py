@@ -183,6 +183,29 @@ def test_language(table):
     assert {r.lang_pred for r in rows if r.doc_id in (103, 104)} == {"und"}
 
 
+def test_rare_languages_and_missing_labels(docs):
+    greek = "και το να του η θα από ένα σπίτι ποτάμι".split()
+    rare = [(2000 + i, " ".join(random.choices(greek, k=900)), "el" if i < 3 else None) for i in range(8)]
+    common = [(i, prose("en", 60), "en") for i in range(400)]
+    table = docs(common + rare)
+    samples = dict(language_id.learn(table, dictionary_bytes=40_000))
+    assert len(samples["el"].decode()) > 5000  # few rows share the whole size
+    assert {r.lang_pred for r in language_id.predict(table).collect() if r.doc_id >= 2000} == {"el"}
+    starts = [text for _, text, _ in common]
+    assert any(x not in {text[:len(x)] for text in starts} for x in dict(language_id.learn(table, dictionary_bytes=4000))["en"].decode().split("\n") if len(x) == 20)
+    unknown = docs([(i, text, None) for i, text, _ in common[:20]])
+    assert language_id.keep_known(unknown).count() == 20 and {r.lang_pred for r in language_id.predict(unknown).collect()} == {"und"}
+
+
+def test_classifier_tells_made_up_junk_from_prose(docs):
+    good = [(i, prose("en", 150), None) for i in range(300)]
+    signs = [(1000 + i, " ".join(random.choice(["###", "$$$", "%%|"]) + w for w in prose("en", 150).split()), None) for i in range(60)]
+    rows = quality_classifier.classify(docs(good + signs + [(None, None, None), (5, "", None), (6, "word " * 40_000, None)])).collect()
+    assert len(rows) == 363 and all(0 <= r.score <= 1 for r in rows)
+    kept = {r.doc_id: r.kept for r in rows if r.doc_id not in (None, 5, 6)}
+    assert np.mean([kept[i] == (i < 1000) for i in kept]) > 0.98
+
+
 def test_rules_agree_on_their_accuracy():
     belief = quality_classifier.estimate({"++++": 900, "-+++": 40, "--++": 30, "0000": 10})
     assert belief["++++"] > 0.9 > 0.1 > belief["--++"]
