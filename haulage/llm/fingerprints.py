@@ -1,8 +1,8 @@
 """Document fingerprints that can be added, subtracted and compared.
 
-A text is a multiset of paragraphs; long ones count as stretches of ``STRETCH_WORDS`` words, so that an edit
-leaves the rest of its paragraph alone. Each stretch is hashed to a wide vector of ``LANES`` numbers, +1 or -1,
-and the fingerprint is the sum of these vectors modulo 2^16. Therefore:
+A text is a multiset of paragraphs; long ones count as stretches of about ``STRETCH_WORDS`` words. A hash of the words says
+where a stretch ends, so an edit leaves the rest of its paragraph alone, also if it adds or removes words. Each stretch is
+hashed to a wide vector of ``LANES`` numbers, +1 or -1, and the fingerprint is the sum of these vectors modulo 2^32. Therefore:
 
 - equal texts, and texts whose paragraphs only stand in another order, have equal fingerprints;
 - adding or removing a paragraph adds or subtracts its vector (``combine``); the text isn't needed again;
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,37 +29,52 @@ from haulage.llm.texts import groups_for, read_table
 
 LANES = 256
 STRETCH_WORDS = 3
+LONGEST_STRETCH = 8
 
-#: Text that one sorted run of documents holds, in bytes.
+#: Text that one sorted run of documents holds, in bytes. Tasks read runs as a stream, so longer ones need no more memory.
 RUN_BYTES = 16_000_000
+#: There are never more runs than this, so what the driver knows of them, two numbers each, stays under a few megabytes.
+MOST_RUNS = 65_536
 
 
-def vector(text: str | None) -> np.ndarray:
-    """The fingerprint of a text, as ``LANES`` numbers modulo 2^16."""
-    stretches = []
-    for line in (text or "").encode().split(b"\n"):
+def stretches_of(text: str) -> list[bytes]:
+    """Cut every line after each word whose hash is divisible by ``STRETCH_WORDS``, and after ``LONGEST_STRETCH`` words at the latest."""
+    found = []
+    for line in text.encode().split(b"\n"):
         words = line.split()
-        stretches += [b" ".join(words[i:i + STRETCH_WORDS]) for i in range(0, len(words), STRETCH_WORDS)]
+        first = 0
+        for place, word in enumerate(words, 1):
+            if crc32(word) % STRETCH_WORDS == 0 or place - first == LONGEST_STRETCH:
+                found.append(b" ".join(words[first:place]))
+                first = place
+        if first < len(words):
+            found.append(b" ".join(words[first:]))
+    return found
+
+
+def vector(text: str | None) -> np.ndarray:
+    """The fingerprint of a text, as ``LANES`` numbers modulo 2^32."""
+    stretches = stretches_of(text or "")
     total = np.full(LANES, -len(stretches), np.int64)
     for first in range(0, len(stretches), 10_000):
         bits = b"".join(xxhash.xxh3_128_digest(x, seed) for x in stretches[first:first + 10_000] for seed in range(LANES // 128))
         total += 2 * np.unpackbits(np.frombuffer(bits, np.uint8).reshape(-1, LANES // 8), axis=1).sum(axis=0, dtype=np.int64)
-    return total.astype(np.uint16)
+    return total.astype(np.uint32)
 
 
 def text_form(fingerprint: np.ndarray) -> str:
-    return fingerprint.astype("<u2").tobytes().hex()
+    return fingerprint.astype("<u4").tobytes().hex()
 
 
 def combine(fingerprint: str, other: str, sign: int = 1) -> str:
     """The fingerprint after the text behind ``other`` is added (sign 1) or removed (sign -1)."""
-    a, b = (np.frombuffer(bytes.fromhex(x), "<u2") for x in (fingerprint, other))
-    return text_form((a.astype(np.int64) + sign * b.astype(np.int64)).astype(np.uint16))
+    a, b = (np.frombuffer(bytes.fromhex(x), "<u4") for x in (fingerprint, other))
+    return text_form((a.astype(np.int64) + sign * b.astype(np.int64)).astype(np.uint32))
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """0 for texts that share nothing, 1 for equal ones: the cosine of the angle, not below 0."""
-    x, y = (v.astype(np.int16).astype(float) for v in (a, b))
+    x, y = (v.astype(np.int32).astype(float) for v in (a, b))
     size = np.sqrt((x @ x) * (y @ y))
     if not size:
         return float(not x.any() and not y.any())
@@ -75,9 +91,9 @@ def with_next(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     """Deal (doc_id, text) out in sorted runs: (run, extra, doc_id, text).
 
     Runs are ranges of ids. Each ends with an ``extra`` row: the document that follows its last one, which for
-    the last run is the first of all. Only one number for each run reaches the driver.
+    the last run is the first of all. The driver sees the runs' bounds and first ids only.
     """
-    runs = groups_for(docs, "text", run_bytes)
+    runs = min(MOST_RUNS, groups_for(docs, "text", run_bytes))
     bounds = docs.approxQuantile("doc_id", [i / runs for i in range(1, runs)], 0.1 / runs) if runs > 1 else []
 
     def run_of(doc_id: int | None) -> int:

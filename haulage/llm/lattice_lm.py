@@ -44,6 +44,7 @@ from haulage.llm.texts import read_table
 from haulage.session import ensure_checkpoint_dir
 
 HELD_OUT = (7, 2)
+#: Bytes of the longest piece in the lattice. Some 57 longer pieces of the vocabulary, mostly runs of signs, are spelt by their parts.
 LONGEST_PIECE = 16
 #: Characters of text in a block.
 BLOCK_CHARS = 24_000_000

@@ -94,6 +94,29 @@ def test_fingerprints_follow_edits(table):
     assert fingerprints.combine(both, fingerprints.text_form(fingerprints.vector(b)), -1) == fingerprints.text_form(fingerprints.vector(a))
 
 
+def test_likeness_of_long_lines_and_repetitive_texts():
+    words = ["".join(random.choices("abcdefghij", k=5)) for _ in range(600)]
+    own = fingerprints.vector(" ".join(words))
+    for place in (0, 1, 300):
+        assert fingerprints.likeness(own, fingerprints.vector(" ".join([*words[:place], "added", *words[place:]]))) > 0.9
+        assert fingerprints.likeness(own, fingerprints.vector(" ".join(words[:place] + words[place + 1:]))) > 0.9
+    assert abs(fingerprints.likeness(own, fingerprints.vector(" ".join(words[300:]))) - 0.5 ** 0.5) < 0.15
+    for count in (32_768, 40_000, 70_000):
+        a, b = (fingerprints.vector("\n".join([line] * count)) for line in ("one line", "other line"))
+        assert not np.array_equal(a, b) and fingerprints.likeness(a, b) < 0.5
+
+
+def test_fingerprint_columns_equal_single_texts(table):
+    order = sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
+    texts = [r[1] or "" for r in order]
+    want = Counter()
+    for row, text, following in zip(order, texts, texts[1:] + texts[:1]):
+        own, after, other = (fingerprints.vector(x) for x in (text, fingerprints.edited(text, following), following))
+        want[row[0], len(text), fingerprints.text_form(own), fingerprints.text_form(after), fingerprints.likeness(own, after), fingerprints.likeness(own, other)] += 1
+    rows = fingerprints.fingerprint_edits(table).collect()
+    assert Counter((r.doc_id, r.n_chars, r.fingerprint, r.edited_fingerprint, r.near_edited, r.near_next) for r in rows) == want
+
+
 def test_runs_of_documents_are_joined_at_their_ends(table):
     dealt = fingerprints.with_next(table, run_bytes=3000).collect()
     assert len({r.run for r in dealt}) > 5
