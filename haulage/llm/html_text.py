@@ -6,11 +6,16 @@ elements that never hold the article (``SKIPPED``), or whose class or id marks t
 out. A class or id never leaves out the page, its article, or an element around the article. Only readers' comments
 and related texts, which can be articles too, stay out where they follow the page's own.
 
-Where the page marks its article (``article`` or ``main``), all that remains in it is the main text. Elsewhere the
-page's outermost ``div`` elements are judged whole, by density: characters for each tag of a line, smoothed over the
-lines around it in the same container with a Gaussian. A container with a line above the threshold, half a standard
-deviation below the page's mean, is content. So is all that stands between two such containers, and a heading right
-before the first.
+**Density** decides which of the remaining lines are the main text: characters for each tag of a line, smoothed over the
+lines around it with a Gaussian. Lines above the threshold, half a standard deviation below the page's mean, are dense.
+
+- If most dense text stands in ``article`` elements, the main text is all that remains in those with a dense line. Short lines
+  and headings so stay with the prose around them, and lists of teasers stay out.
+- Elsewhere it is all of ``main`` but for articles without a dense line, if ``main`` has dense text.
+- Pages without either are judged by their outermost ``div`` elements, each whole, by the density of their own lines. All that
+  stands between two dense containers is content too, and so is a heading right before the first.
+
+Of an article's own ``header``, which may also hold a date or an author, only the headings belong to the text.
 
 A null page is an empty one, and an empty page gives an empty text. Rows are independent, and repeated pages repeat.
 """
@@ -58,7 +63,8 @@ class Line(NamedTuple):
     text: str
     tags: int
     within: tuple[int, ...]  # containers, from the outermost on
-    article: bool
+    article: int  # the outermost article element around it, or 0
+    main: bool
     heading: bool
     marks: tuple[int, ...]
 
@@ -68,7 +74,9 @@ class Open(NamedTuple):
 
     tag: str
     within: tuple[int, ...] = ()
-    article: bool = False
+    article: int = 0
+    main: bool = False
+    head: bool = False  # in the header of an article
     skipped: bool = False
     marks: tuple[int, ...] = ()  # the marked elements around it, and itself if it is one
     other: bool = False  # whether one of them holds articles other than the page's
@@ -89,7 +97,8 @@ class Lines(HTMLParser):
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             last = self.open[-1]
-            self.lines.append(Line(text, self.tags, last.within, last.article, last.tag in HEADINGS, last.marks))
+            if not last.head or last.tag in HEADINGS:
+                self.lines.append(Line(text, self.tags, last.within, last.article, last.main, last.tag in HEADINGS, last.marks))
         self.parts, self.tags = [], 0
 
     def unmarked_lines(self) -> list[Line]:
@@ -117,17 +126,19 @@ class Lines(HTMLParser):
             self.around_article.update(last.marks)
             self.article_seen |= tag == "article"
         found = set() if tag in UNMARKED else {mark for name, value in attrs if name in ("class", "id") and value for mark in marks(value)}
+        head = tag == "header" and last.article > 0
         if found or tag in SKIPPED:
             self.end_line()
         self.open.append(Open(
-            tag, (*last.within, self.elements) if tag == "div" else last.within, last.article or tag in ARTICLE, tag in SKIPPED,
+            tag, (*last.within, self.elements) if tag == "div" else last.within, last.article or self.elements * (tag == "article"),
+            last.main or tag == "main", last.head or head, tag in SKIPPED and not head,
             (*last.marks, self.elements) if found else last.marks, last.other or not OTHERS.isdisjoint(found)))
 
     def handle_endtag(self, tag: str) -> None:
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place].tag == tag:
                 last = self.open[-1]
-                if not last.skipped and (tag in BLOCKS or last.marks != self.open[place - 1].marks):
+                if not last.skipped and (tag in BLOCKS or tag == "header" or last.marks != self.open[place - 1].marks):
                     self.end_line()
                 del self.open[place:]
                 break
@@ -160,6 +171,27 @@ def smooth(values: np.ndarray, lines: float = SMOOTHING_LINES) -> np.ndarray:
     return full / np.convolve(np.ones(len(values)), weights)[reach:reach + len(values)]
 
 
+def densities(lines: list[Line]) -> np.ndarray:
+    return smooth(np.array([len(line.text) / (line.tags + 1) for line in lines]))
+
+
+def threshold(density: np.ndarray) -> float:
+    return density.mean() - density.std() / 2
+
+
+def main_lines(lines: list[Line]) -> list[Line]:
+    """The lines of the page's dense articles, or of its dense part where most dense text is in no article."""
+    density = densities(lines)
+    dense = [line for line, value in zip(lines, density) if value >= threshold(density)]
+    articles = {line.article for line in dense if line.article}
+    inside = sum(len(line.text) for line in dense if line.article)
+    if articles and 2 * inside >= sum(len(line.text) for line in dense):
+        return [line for line in lines if line.article in articles]
+    if any(line.main for line in dense):
+        return [line for line in lines if line.main and line.article in articles | {0}]
+    return lines[dense_part(lines)]
+
+
 def dense_part(lines: list[Line]) -> slice:
     """The lines from the first dense container to the last, with the headings before them."""
     paths = [line.within for line in lines]
@@ -167,9 +199,9 @@ def dense_part(lines: list[Line]) -> slice:
     if shared and min(map(len, paths)) == shared:  # one container holds the page and has text of its own
         return slice(None)
     groups = [list(group) for _, group in groupby(lines, lambda line: line.within[shared:shared + 1])]
-    density = [smooth(np.array([len(line.text) / (line.tags + 1) for line in group])) for group in groups]
-    every = np.concatenate(density)
-    dense = np.repeat([x.max() >= every.mean() - every.std() / 2 for x in density], [len(x) for x in density]).nonzero()[0]
+    density = [densities(group) for group in groups]
+    least = threshold(np.concatenate(density))
+    dense = np.repeat([x.max() >= least for x in density], [len(x) for x in density]).nonzero()[0]
     first = int(dense[0])
     while first and lines[first - 1].heading:
         first -= 1
@@ -182,11 +214,8 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    every = page.unmarked_lines()
-    lines = [line for line in every if line.article]
-    if every and not lines:
-        lines = every[dense_part(every)]
-    return "\n".join(line.text for line in lines)
+    lines = page.unmarked_lines()
+    return "\n".join(line.text for line in main_lines(lines)) if lines else ""
 
 
 def extract(html: Column) -> Column:

@@ -288,3 +288,21 @@ def test_classes_leave_out_no_article():
             assert html_text.main_text(page + f'<div class="{marked}"><p>Other</p></div>') == "Head\nThe article.", (page, marked)
     comments = '<section id="comments"><article class="comment"><p>Reader</p></article></section>'
     assert html_text.main_text(f"<main><article>{text}{comments}</article>{comments}</main>") == "Head\nThe article."
+
+
+def test_density_decides_which_part_is_the_article():
+    long = ("A long paragraph of the article. " * 12).strip()
+    story = f"<h1>Headline</h1><p>{long}</p><h2>Part</h2><p>Short.</p><p>{long}</p>"
+    wanted = ["Headline", long, "Part", "Short.", long]
+    teasers = "".join(f"<article><h2>Other {i}</h2><p>Read more</p></article>" for i in range(6))
+    cards = "".join(f"<div><a href='/'>Other {i}</a></div>" for i in range(6))
+    for page in (f"<main>{cards}<article>{story}</article>{cards}</main>", f"<article>{story}</article>{teasers}", f"{teasers}<div>{story}</div>{teasers}",
+                 f"<div>{cards}</div><div>{story}</div><div>{cards}</div>", f"<article><header><h1>Headline</h1><p>By A. Author</p></header>{story[17:]}</article>"):
+        assert html_text.main_text(f"<body>{page}</body>").split("\n") == wanted, page
+
+
+def test_page_table(spark):
+    rows = [(1, "u", "<article><p>Text</p></article>", "x"), (2, None, None, "x"), (None, "u", "", "x"), (1, "u", "<article><p>Text</p></article>", "x")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
+    assert Counter(tuple(r) for r in html_text.page_texts(pages).collect()) == {(1, "u", "Text", 4): 2, (2, None, "", 0): 1, (None, "u", "", 0): 1}
+    assert html_text.page_texts(pages.limit(0)).count() == 0
