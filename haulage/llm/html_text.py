@@ -7,11 +7,11 @@ out. A class or id never leaves out the page, its article, or an element around
 and related texts, which can be articles too, stay out where they follow the page's own.
 
 **Density** decides which of the remaining lines are the main text: characters for each tag of a line, smoothed over the
-lines around it with a Gaussian. Lines above the threshold, half a standard deviation below the page's mean, are dense.
+lines around it in the same element with a Gaussian. Lines above the threshold, half a standard deviation below the page's mean, are dense.
 
 - If most dense text stands in ``article`` elements, the main text is all that remains in those with a dense line. Short lines
   and headings so stay with the prose around them, and lists of teasers stay out.
-- Elsewhere it is all of ``main`` but for articles without a dense line, if ``main`` has dense text.
+- Elsewhere articles without a dense line are left out. The main text is what remains in ``main``, if that has dense text.
 - Pages without either are judged by their outermost ``div`` elements, each whole, by the density of their own lines. All that
   stands between two dense containers is content too, and so is a heading right before the first.
 
@@ -181,14 +181,15 @@ def threshold(density: np.ndarray) -> float:
 
 def main_lines(lines: list[Line]) -> list[Line]:
     """The lines of the page's dense articles, or of its dense part where most dense text is in no article."""
-    density = densities(lines)
+    density = np.concatenate([densities(list(group)) for _, group in groupby(lines, lambda line: line.article)])
     dense = [line for line, value in zip(lines, density) if value >= threshold(density)]
     articles = {line.article for line in dense if line.article}
     inside = sum(len(line.text) for line in dense if line.article)
     if articles and 2 * inside >= sum(len(line.text) for line in dense):
         return [line for line in lines if line.article in articles]
+    lines = [line for line in lines if line.article in articles | {0}]
     if any(line.main for line in dense):
-        return [line for line in lines if line.main and line.article in articles | {0}]
+        return [line for line in lines if line.main]
     return lines[dense_part(lines)]
 
 
