@@ -7,13 +7,14 @@ out. A class or id never leaves out the page, its article, or an element around
 and related texts, which can be articles too, stay out where they follow the page's own.
 
 **Density** decides which of the remaining lines are the main text: characters for each tag of a line, smoothed over the
-lines around it in the same element with a Gaussian. Lines above the threshold, half a standard deviation below the page's mean, are dense.
+lines around it in the same element with a Gaussian. Lines from the page's mean on are dense.
 
 - If most dense text stands in ``article`` elements, the main text is all that remains in those with a dense line. Short lines
   and headings so stay with the prose around them, and lists of teasers stay out.
 - Elsewhere articles without a dense line are left out. The main text is what remains in ``main``, if that has dense text.
-- Pages without either are judged by their outermost ``div`` elements, each whole, by the density of their own lines. All that
-  stands between two dense containers is content too, and so is a heading right before the first.
+- Pages without either are judged by their outermost ``div`` elements, each whole: a line not
+  more than half a standard deviation below the mean makes one content. So is all that stands between two such elements, and a
+  heading right before the first.
 
 Of an article's own ``header``, which may also hold a date or an author, only the headings belong to the text.
 
@@ -175,14 +176,10 @@ def densities(lines: list[Line]) -> np.ndarray:
     return smooth(np.array([len(line.text) / (line.tags + 1) for line in lines]))
 
 
-def threshold(density: np.ndarray) -> float:
-    return density.mean() - density.std() / 2
-
-
 def main_lines(lines: list[Line]) -> list[Line]:
     """The lines of the page's dense articles, or of its dense part where most dense text is in no article."""
     density = np.concatenate([densities(list(group)) for _, group in groupby(lines, lambda line: line.article)])
-    dense = [line for line, value in zip(lines, density) if value >= threshold(density)]
+    dense = [line for line, value in zip(lines, density) if value >= density.mean()]
     articles = {line.article for line in dense if line.article}
     inside = sum(len(line.text) for line in dense if line.article)
     if articles and 2 * inside >= sum(len(line.text) for line in dense):
@@ -201,8 +198,8 @@ def dense_part(lines: list[Line]) -> slice:
         return slice(None)
     groups = [list(group) for _, group in groupby(lines, lambda line: line.within[shared:shared + 1])]
     density = [densities(group) for group in groups]
-    least = threshold(np.concatenate(density))
-    dense = np.repeat([x.max() >= least for x in density], [len(x) for x in density]).nonzero()[0]
+    every = np.concatenate(density)
+    dense = np.repeat([x.max() >= every.mean() - every.std() / 2 for x in density], [len(x) for x in density]).nonzero()[0]
     first = int(dense[0])
     while first and lines[first - 1].heading:
         first -= 1
