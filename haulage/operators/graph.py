@@ -12,7 +12,7 @@ the recomputation after a lost executor do not grow with the number of rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulage.session import ensure_checkpoint_dir
@@ -87,6 +87,46 @@ def least_cost(sources: DataFrame, edges: DataFrame, within: int | None = None)
     return best
 
 
+def without_slower(rides: DataFrame) -> DataFrame:
+    """The rides that no other one between the same places beats by leaving no earlier and arriving no later.
+
+    Rides of a pair are compared within a day, and with the best of all later days from a table with one row a day, so
+    the busiest route is never sorted in one task.
+    """
+    rides = rides.groupBy("src", "dst", "leaves").agg(F.min("reaches").alias("reaches")).withColumn("day", F.to_date("leaves"))
+    days = rides.groupBy("src", "dst", "day").agg(F.min("reaches").alias("best"))
+    later = Window.partitionBy("src", "dst").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("src", "dst", "day", F.min("best").over(later).alias("best_later"))
+    same_day = Window.partitionBy("src", "dst", "day").orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
+    rides = rides.withColumn("best_after", F.min("reaches").over(same_day)).join(days, ["src", "dst", "day"])
+    beaten = F.coalesce(F.least("best_after", "best_later") <= F.col("reaches"), F.lit(False))
+    return rides.where(~beaten).select("src", "dst", "leaves", "reaches")
+
+
+def earliest_times(sources: DataFrame, rides: DataFrame) -> DataFrame:
+    """(source, node, arrival, direct): the earliest arrival at every node by rides from each source, and by a single ride.
+
+    ``sources``: (source, node, since); ``rides``: (src, dst, leaves, reaches) with ``reaches`` after ``leaves``. A ride can be taken by whoever is at its
+    ``src`` when it leaves. A source's own node appears only if rides lead back to it. As in ``least_cost``, each round extends only the
+    arrivals that improved in the round before.
+    """
+    rides = _cut(without_slower(rides))
+
+    def onwards(there: DataFrame) -> DataFrame:
+        return (there.join(rides, there["node"] == rides["src"]).where(F.col("leaves") >= F.col("arrival"))
+                .groupBy("source", F.col("dst").alias("node")).agg(F.min("reaches").alias("arrival")))
+
+    changed = direct = best = _cut(onwards(sources.withColumnRenamed("since", "arrival")))
+    step = 0
+    while not changed.isEmpty():
+        step += 1
+        known = best.select("source", "node", F.col("arrival").alias("known"))
+        changed = _cut(onwards(changed).join(known, ["source", "node"], "left").where(F.col("known").isNull() | (F.col("arrival") < F.col("known")))
+                       .select("source", "node", "arrival"))
+        best = _cut(best.join(changed.select("source", "node"), ["source", "node"], "left_anti").unionByName(changed), step)
+    return best.join(direct.select("source", "node", F.col("arrival").alias("direct")), ["source", "node"], "left")
+
+
 def min_label_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph: (node, component) with the smallest node id.
 

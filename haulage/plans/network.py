@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.operators.bridges import critical_edges
-from haulage.operators.graph import fewest_hops, least_cost, min_label_components
+from haulage.operators.current import current_records, distinct_links
+from haulage.operators.graph import earliest_times, fewest_hops, least_cost, min_label_components
 from haulage.sources.tables import read_tables
 
 
+DEFAULT_START = "2025-06-01 00:00:00"
+
+
 def _sources(centers: DataFrame) -> DataFrame:
     return centers.where(F.col("place_id").isNotNull()).select(
         F.col("center_id").alias("source"), F.col("place_id").alias("node"))
@@ -55,6 +59,18 @@ def critical_routes(routes: DataFrame) -> DataFrame:
     return critical_edges(edges).select(F.col("edge").alias("route_id"), F.col("nodes_cut_off").alias("places_cut_off"))
 
 
+def earliest_arrival(shipments: DataFrame, links: DataFrame, routes: DataFrame, centers: DataFrame, start: str = DEFAULT_START) -> DataFrame:
+    """When freight that waits at each centre from ``start`` on could have reached every place, by changing between trips that really ran.
+
+    ``direct_arrival`` is the earliest by a single trip, null if there is none.
+    """
+    ran = current_records(shipments).where("arrived_at > departed_at").where(F.col("departed_at") >= F.lit(start).cast("timestamp_ntz"))
+    rides = (ran.select("shipment_id", "departed_at", "arrived_at").join(distinct_links(links), "shipment_id").join(routes, "route_id")
+             .select(F.col("origin_id").alias("src"), F.col("destination_id").alias("dst"), F.col("departed_at").alias("leaves"), F.col("arrived_at").alias("reaches")))
+    found = earliest_times(_sources(centers).withColumn("since", F.lit(start).cast("timestamp_ntz")), rides)
+    return found.select(F.col("source").alias("center_id"), F.col("node").alias("place_id"), "arrival", F.col("direct").alias("direct_arrival"))
+
+
 def run_route_reachability(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, ["routes", "centers"])
     return route_reachability(t["routes"], t["centers"])
@@ -71,3 +87,8 @@ def run_route_components(spark: SparkSession, root: str) -> DataFrame:
 
 def run_critical_routes(spark: SparkSession, root: str) -> DataFrame:
     return critical_routes(read_tables(spark, root, ["routes"])["routes"])
+
+
+def run_earliest_arrival(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, ["shipments", "shipment_routes", "routes", "centers"])
+    return earliest_arrival(t["shipments"], t["shipment_routes"], t["routes"], t["centers"])
