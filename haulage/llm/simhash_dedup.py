@@ -76,6 +76,17 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return hashed(text)
 
 
+def _coded(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, text_hash, code) of every document. Texts stream through Python and are not held for the rows that come back."""
+    def coded(batches):
+        for batch in batches:
+            codes = np.array([fingerprint(x.as_py(), shingle_words) for x in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(codes.view(np.int64))], ["doc_id", "text_hash", "code"])
+
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(coded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash bigint, code bigint")
+
+
 def _roots(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Merge the components of each pair (a, b); labels are the smallest member of each component."""
     while True:
@@ -205,7 +216,7 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text_hash = F.xxhash64("text")
-    prints = docs.select("doc_id", text_hash.alias("text_hash"), simhash(F.col("text"), shingle_words).alias("code")).checkpoint()
+    prints = _coded(docs, shingle_words).checkpoint()
     best = (prints.join(classes(prints.select("doc_id", "code"), max_bits), "code")
             .groupBy("part").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("best"))
             .select(F.col("best.doc_id").alias("kept_id"), F.col("best.text_hash").alias("kept_hash")))
