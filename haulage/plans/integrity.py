@@ -10,12 +10,14 @@ shipments) costs one row in the lookup.
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.functions.columns import blank_to_null
+from haulage.operators.constraints import constraint_report, unmatched_references
 from haulage.schema import (
     NUMBER_BOUNDS, OPERATIONAL_SCHEMAS, OPERATIONAL_TABLES, PRIMARY_KEYS, REFERENCES, TEXT_BYTES, required_columns,
 )
@@ -59,15 +61,7 @@ CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
 
 def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per declared reference and distinct value that matches no parent row."""
-    frames = []
-    for ref in REFERENCES:
-        values = (tables[ref.child].where(F.col(ref.column).isNotNull())
-                  .groupBy(F.col(ref.column).alias("orphan_value")).agg(F.count("*").alias("row_count")))
-        parents = tables[ref.parent].select(F.col(ref.parent_column).alias("orphan_value"))
-        frames.append(values.join(parents, "orphan_value", "left_anti").select(
-            F.lit(ref.child).alias("child_table"), F.lit(ref.column).alias("child_column"),
-            "orphan_value", F.col("row_count").cast("bigint")))
-    return _union(frames)
+    return unmatched_references(tables, map(astuple, REFERENCES)).where(F.col("orphan_value").isNotNull())
 
 
 CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
@@ -170,20 +164,8 @@ def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
     check_name is pk, fk, not_null or bounds; columns are joined by ','.
     Repeated rows each count.
     """
-    frames = []
-    for name in OPERATIONAL_TABLES:
-        cols = PRIMARY_KEYS[name]
-        bad = _key_groups(tables[name], cols).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("v"))
-        frames.append(bad.select(F.lit("pk").alias("check_name"), F.lit(name).alias("table_name"),
-                                 F.lit(",".join(cols)).alias("columns"), F.col("v").cast("bigint").alias("violations")))
-    orphans = foreign_key_orphans(tables).groupBy("child_table", "child_column").agg(F.sum("row_count").alias("v"))
-    spark = tables[OPERATIONAL_TABLES[0]].sparkSession
-    refs = spark.createDataFrame([(r.child, r.column) for r in REFERENCES], "child_table string, child_column string")
-    frames.append(refs.join(orphans, ["child_table", "child_column"], "left").select(
-        F.lit("fk").alias("check_name"), F.col("child_table").alias("table_name"),
-        F.col("child_column").alias("columns"), F.coalesce("v", F.lit(0)).cast("bigint").alias("violations")))
-    frames.extend(_column_checks(name, tables[name]) for name in OPERATIONAL_TABLES)
-    return _union(frames)
+    frames = [_column_checks(name, tables[name]) for name in OPERATIONAL_TABLES]
+    return _union([constraint_report(tables, PRIMARY_KEYS, map(astuple, REFERENCES), nulls_match=True), *frames])
 
 
 def _validation_sql() -> str:

@@ -55,12 +55,17 @@ def reject_reason(table: str) -> Column | None:
 
 
 def prepare_table(table: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to write, rejected rows with a reason) for one raw table."""
-    clean = normalize_blanks(df).withColumn("_reason", reject_reason(table))
-    rejected = clean.where(F.col("_reason").isNotNull()).select(
-        F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
+    """(rows to write, rejected rows with a reason) for one raw table.
+
+    The rejected rows are found by plain comparisons of the stored columns, which reach the Parquet scan: it reads only
+    the row groups that can hold such a row.
+    """
+    needed = (*PRIMARY_KEYS[table], *REQUIRED_REFERENCES.get(table, ()))
+    lacking = reduce(Column.__or__, [F.col(c).isNull() | (F.col(c) == "") for c in needed])
+    rejected = normalize_blanks(df.where(lacking)).select(
+        F.lit(table).alias("table_name"), reject_reason(table).alias("reason"),
         F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
-    kept = clean.where(F.col("_reason").isNull()).drop("_reason")
+    kept = normalize_blanks(df).where(reject_reason(table).isNull())
     if table == "shipments":
         kept = current_records(kept)
     elif table in LINK_TABLES:
@@ -84,19 +89,14 @@ def load_operational_tables(spark: SparkSession, source: str, target: str,
     raw = {name: read_table(spark, source, name) for name in OPERATIONAL_TABLES}
     run_id = snapshots.new_run_id()
     folder = snapshots.snapshot_dir(target, run_id)
-    rejected = []
-    for name in OPERATIONAL_TABLES:
-        kept, bad = prepare_table(name, raw[name])
-        kept.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-        rejected.append(bad)
-    _union(rejected).write.mode("overwrite").parquet(f"{folder}/quarantine.parquet")
+    prepared = {name: prepare_table(name, raw[name]) for name in OPERATIONAL_TABLES}
+    rejected = _union([bad for _, bad in prepared.values()])
+    snapshots.write_tables({name: kept for name, (kept, _) in prepared.items()} | {"quarantine": rejected}, folder)
     quarantine = spark.read.parquet(f"{folder}/quarantine.parquet").groupBy("table_name").count()
     rej = {r["table_name"]: r["count"] for r in quarantine.collect()}
-    counts = []
-    for name in OPERATIONAL_TABLES:
-        written = spark.read.parquet(f"{folder}/{name}.parquet").count()
-        counts.append((name, raw[name].count(), written, int(rej.get(name, 0))))
-    stored = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in OPERATIONAL_TABLES}
+    stored = snapshots.read_folder(spark, folder, OPERATIONAL_TABLES)
+    read, written = snapshots.row_counts(raw), snapshots.row_counts(stored)
+    counts = [(name, read[name], written[name], rej.get(name, 0)) for name in OPERATIONAL_TABLES]
     validation_report(stored).write.mode("overwrite").parquet(f"{folder}/validation.parquet")
     if require_valid and not spark.read.parquet(f"{folder}/validation.parquet").where("violations > 0").isEmpty():
         log.warning("load %s has violations and is not published; see %s/validation.parquet", run_id, folder)

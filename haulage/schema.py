@@ -1,4 +1,4 @@
-"""Declared schemas of the operational tables, with their keys, references and limits.
+"""Declared schemas of the operational and warehouse tables, with their keys, references and limits.
 
 Every read goes through these StructTypes: nothing is inferred. The key,
 reference, required-column and width specs drive the integrity checks; the
@@ -47,6 +47,32 @@ OPERATIONAL_SCHEMAS: dict[str, T.StructType] = {
     "shipment_crew": _struct(("shipment_id", S), ("worker_id", S)),
 }
 
+MONEY = T.DecimalType(12, 2)
+HOURS = T.DecimalType(10, 2)
+
+# The warehouse: seven dimensions, the shipment fact and its bridges to crew and cargo.
+WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
+    "dim_date": _struct(("date_key", L), ("day", T.DateType()), ("year", I), ("month", I), ("month_name", S), ("quarter", I),
+                        ("weekday", S)),
+    "dim_vehicle": _struct(("vehicle_key", L), ("plate", S), ("vehicle_type", S), ("model", S),
+                           ("capacity_tons", T.DecimalType(5, 2))),
+    "dim_cargo_type": _struct(("cargo_type_key", L), ("cargo_type_id", S), ("cargo_type_name", S)),
+    "dim_worker": _struct(("worker_key", L), ("worker_id", S), ("full_name", S), ("license", S)),
+    "dim_role": _struct(("role_key", L), ("role", S)),
+    "dim_client": _struct(("client_key", L), ("client_id", S), ("client_name", S), ("client_type", S), ("city", S), ("region", S)),
+    "dim_route": _struct(("route_key", L), ("route_id", S), ("route_name", S), ("est_km", I), ("origin_center", S),
+                         ("origin_city", S), ("origin_region", S), ("dest_city", S), ("dest_zone", S), ("dest_region", S),
+                         ("dest_type", S)),
+    "fact_shipment": _struct(("shipment_key", L), ("date_key", L), ("client_key", L), ("vehicle_key", L), ("route_key", L),
+                             ("shipment_id", S), ("day", T.DateType()), ("client_id", S), ("plate", S), ("route_id", S),
+                             ("est_hours", HOURS), ("actual_hours", HOURS), ("est_toll", MONEY), ("toll_cost", MONEY),
+                             ("fuel_cost", MONEY), ("other_cost", MONEY), ("total_cost", MONEY)),
+    "bridge_worker": _struct(("shipment_key", L), ("worker_key", L), ("role_key", L), ("shipment_id", S), ("worker_id", S),
+                             ("role", S)),
+    "bridge_cargo": _struct(("shipment_key", L), ("cargo_type_key", L), ("shipment_id", S), ("cargo_type_id", S),
+                            ("weight_tons", T.DecimalType(10, 2))),
+}
+
 # Recorded changes over time; not part of an operational load.
 HISTORY_SCHEMAS: dict[str, T.StructType] = {
     "route_changes": _struct(("route_id", S), ("changed_at", TS), ("destination_id", S), ("route_name", S),

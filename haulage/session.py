@@ -11,9 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 WAREHOUSE_KEY = "spark.haulage.warehouse.dir"
 
@@ -88,3 +94,16 @@ def warehouse_root(spark: SparkSession) -> str:
         return value
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/warehouse"
+
+
+def at_once(spark: SparkSession, jobs: Iterable[Callable[[], Result]], most: int = 8) -> list[Result]:
+    """Run independent Spark jobs side by side, ``most`` at a time, and return their results in order.
+
+    Small jobs then don't queue behind each other, and the last tasks of a large one don't leave the cluster idle.
+    If a job fails, the others still end before its error is raised.
+    """
+    # The threads take over the session's tags and the caller's job settings, such as its scheduler pool.
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(most) as pool:
+        running = [pool.submit(inheriting(job)) for job in jobs]
+    return [job.result() for job in running]
