@@ -91,7 +91,7 @@ def load_operational_tables(spark: SparkSession, source: str, target: str,
     folder = snapshots.snapshot_dir(target, run_id)
     prepared = {name: prepare_table(name, raw[name]) for name in OPERATIONAL_TABLES}
     rejected = _union([bad for _, bad in prepared.values()])
-    snapshots.write_tables({name: kept for name, (kept, _) in prepared.items()} | {"quarantine": rejected}, folder)
+    snapshots.write_tables({name: kept for name, (kept, _) in prepared.items()} | {"quarantine": rejected}, folder, together=True)
     quarantine = spark.read.parquet(f"{folder}/quarantine.parquet").groupBy("table_name").count()
     rej = {r["table_name"]: r["count"] for r in quarantine.collect()}
     stored = snapshots.read_folder(spark, folder, OPERATIONAL_TABLES)
