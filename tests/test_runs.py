@@ -2,7 +2,7 @@
 
 from compare import data_dir, rows_of_spark
 from haulage.operators.runs import LENGTH, repeated_keys, single_rows
-from haulage.plans import warehouse_reports
+from haulage.plans import warehouse, warehouse_reports
 from haulage.plans.warehouse import build_warehouse
 from haulage.plans.warehouse_checks import warehouse_violations
 from haulage.sources.tables import read_tables
@@ -35,3 +35,15 @@ def test_overlapping_runs_repeat_keys(spark):
     expected = sum(held.count(k) > 1 for k in held) + 3
     found = repeated_keys(spark.createDataFrame(runs, f"shipment_key bigint, {LENGTH} bigint"), "shipment_key")
     assert found.first().violations == expected
+
+
+def test_only_ids_are_sorted_to_number_the_fact(spark, monkeypatch):
+    numbered = []
+    real = warehouse.with_dense_key
+    monkeypatch.setattr(warehouse, "with_dense_key", lambda rows, order, key, **more: numbered.append((key, rows.columns)) or real(rows, order, key, **more))
+    # Made-up rows, two of them alike.
+    rows = spark.createDataFrame([("b", 4, 2, 1.0), ("a", 9, 1, 2.0), ("a", 2, 3, 3.0), ("b", 4, 2, 1.0)],
+                                 f"shipment_id string, route_key bigint, {LENGTH} bigint, total_cost double")
+    found = warehouse.fact_shipment_keyed(rows).select("shipment_key", "shipment_id", "route_key", LENGTH, "total_cost")
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 2, 3, 3.0), (4, "a", 9, 1, 2.0), (5, "b", 4, 2, 1.0), (7, "b", 4, 2, 1.0)]
+    assert [(key, "total_cost" in columns) for key, columns in numbered] == [("shipment_key", False)]
