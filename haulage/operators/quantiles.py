@@ -15,6 +15,10 @@ A group whose bracket does not contain its middle ranks (the sketch is off
 by more than its bound) falls back to the full histogram of its values, so
 the answer is exact in every case. Medians of an even count average the two
 middle values.
+
+The brackets and the medians, one row per group, are stored in between.
+Every pass is then a job of its own, and no task holds the sorts of all
+passes in memory at once.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulage.session import ensure_checkpoint_dir
+
 ACCURACY = 10000
 MARGIN = 4.0 / ACCURACY
 
@@ -32,6 +38,7 @@ def _middle_ranks(n):
 
 def group_medians(df: DataFrame, group: str, value: str, accuracy: int = ACCURACY) -> DataFrame:
     """One row per ``group`` value: n (non-null values) and the exact median of ``value``."""
+    ensure_checkpoint_dir(df.sparkSession)
     vals = df.select(group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     margin = 4.0 / accuracy
     stats = vals.groupBy(group).agg(
@@ -44,7 +51,7 @@ def group_medians(df: DataFrame, group: str, value: str, accuracy: int = ACCURAC
         F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"))
     lo_rank, hi_rank = _middle_ranks(F.col("n"))
     checked = (bounds.join(below, group)
-               .withColumn("_exact", (F.col("_below") < lo_rank) & (F.col("_upto") >= hi_rank)))
+               .withColumn("_exact", (F.col("_below") < lo_rank) & (F.col("_upto") >= hi_rank))).checkpoint()
     # Groups the sketch brackets keep values in [lo, hi]; any other group keeps all of its values.
     window = checked.select(group, "n", "_lo", "_hi", "_exact",
                             F.when(F.col("_exact"), F.col("_below")).otherwise(F.lit(0)).alias("_offset"))
@@ -57,4 +64,4 @@ def group_medians(df: DataFrame, group: str, value: str, accuracy: int = ACCURAC
     picked = ranked.groupBy(group, "n").agg(
         F.min(F.when(F.col("_cum") >= lo_rank, F.col("_v"))).alias("_m1"),
         F.min(F.when(F.col("_cum") >= hi_rank, F.col("_v"))).alias("_m2"))
-    return picked.select(group, "n", ((F.col("_m1") + F.col("_m2")) / 2).alias("median"))
+    return picked.select(group, "n", ((F.col("_m1") + F.col("_m2")) / 2).alias("median")).checkpoint()

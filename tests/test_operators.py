@@ -104,6 +104,12 @@ def test_group_medians_exact(spark):
     assert tight == {g: float(statistics.median(vs)) for g, vs in groups.items()}
 
 
+def test_medians_leave_no_sorts_to_the_next_job(spark, capsys):
+    df = spark.range(100).selectExpr("id % 3 AS g", "cast(id AS double) AS v")
+    group_medians(df, "g", "v").explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_graph_searches_match_brute_force(spark):
     edges = [("A", "B", 2), ("B", "C", 2), ("A", "C", 5), ("C", "A", 1), ("C", "D", 0), ("D", "E", 7),
              ("X", "Y", 1), ("B", "C", 1), ("E", "E", 3)]
