@@ -80,3 +80,12 @@ def test_search_for_rejected_rows_reaches_the_scan(spark):
     _, rejected = prepare_table("accounts", read_tables(spark, data_dir("sf0.001"), ["accounts"])["accounts"])
     plan = rejected._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(" in plan and "IsNull(client_id)" in plan and "EqualTo(place_id,)" in plan
+
+
+def test_references_are_counted_without_table_names(spark, capsys):
+    tables = {"parents": spark.createDataFrame([("a",)], "id string"), "children": spark.createDataFrame([("a",), ("b",), ("b",)], "parent string")}
+    found = unmatched_references(tables, [("children", "parent", "parents", "id")])
+    assert [tuple(r) for r in found.collect()] == [("children", "parent", "b", 2)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "keys=[" in plan and "keys=[child_table" not in plan
