@@ -102,3 +102,21 @@ def test_distinct_clients_and_profile_within_tolerance(spark, odd):
         true = odd[r.table_name].select(r.column_name).where(F.col(r.column_name).isNotNull()).distinct().count()
         assert abs(r.distinct_approx - true) <= max(1, 0.1 * true)
         assert r.row_count == odd[r.table_name].count()
+
+
+@pytest.mark.parametrize("model", [models.eta_model])
+def test_models_are_fitted_to_parts_of_bounded_size(odd, monkeypatch, model):
+    sizes = []
+
+    class Fitted(Exception):
+        pass
+
+    def fit(pipe, rows):
+        sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        raise Fitted
+
+    monkeypatch.setattr(models, "ROWS_PER_PART", 500)
+    monkeypatch.setattr(models.Pipeline, "fit", fit)
+    with pytest.raises(Fitted):
+        model(odd["shipments"], odd["shipment_routes"], odd["routes"])
+    assert sum(sizes) > 2000 and max(sizes) < 1000
