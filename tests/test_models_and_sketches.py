@@ -104,7 +104,7 @@ def test_distinct_clients_and_profile_within_tolerance(spark, odd):
         assert r.row_count == odd[r.table_name].count()
 
 
-@pytest.mark.parametrize("model", [models.eta_model])
+@pytest.mark.parametrize("model", [models.eta_model, models.late_arrival_model])
 def test_models_are_fitted_to_parts_of_bounded_size(odd, monkeypatch, model):
     sizes = []
 
