@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.functions.columns import blank_to_null
-from haulage.operators.constraints import constraint_report, unmatched_references
+from haulage.operators.constraints import by_key, constraint_report, unmatched_references
 from haulage.schema import (
     NUMBER_BOUNDS, OPERATIONAL_SCHEMAS, OPERATIONAL_TABLES, PRIMARY_KEYS, REFERENCES, TEXT_BYTES, required_columns,
 )
@@ -37,7 +37,7 @@ def _key_text(cols: tuple[str, ...]) -> Column:
 def _key_groups(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     """Key groups that are repeated or hold a null key part, with their row counts."""
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    return (df.groupBy(*cols).agg(F.count("*").alias("row_count"))
+    return (by_key(df.select(*cols), df.count(), cols).groupBy(*cols).agg(F.count("*").alias("row_count"))
             .where((F.col("row_count") > 1) | any_null))
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from haulage.operators import constraints
 from haulage.operators.constraints import constraint_report, unmatched_references
-from haulage.plans import refresh
+from haulage.plans import integrity, refresh
 from haulage.plans.quality import prepare_table
 from haulage.session import at_once
 from haulage.sources import snapshots
@@ -89,3 +90,19 @@ def test_references_are_counted_without_table_names(spark, capsys):
     found.explain()
     plan = capsys.readouterr().out
     assert "keys=[" in plan and "keys=[child_table" not in plan
+
+
+def parts_that_count(monkeypatch, module):
+    """The number of parts that keys are dealt to, at ten keys a part."""
+    parts = []
+    real = constraints.by_key
+    monkeypatch.setattr(constraints, "KEYS_PER_TASK", 10)
+    monkeypatch.setattr(module, "by_key", lambda *given: parts.append(real(*given).rdd.getNumPartitions()) or real(*given))
+    return parts
+
+
+def test_primary_keys_are_counted_in_bounded_parts(spark, monkeypatch):
+    parts = parts_that_count(monkeypatch, integrity)
+    t = read_tables(spark, data_dir("sf0.001"))
+    assert integrity.primary_key_violations(t).where("table_name = 'shipments'").count() > 0
+    assert parts == [1 + t[name].count() // 10 for name in integrity.OPERATIONAL_TABLES]
