@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from haulage.operators import constraints
-from haulage.operators.constraints import constraint_report, unmatched_references
+from haulage.operators.constraints import broken_keys, constraint_report, unmatched_references
 from haulage.plans import integrity, refresh
 from haulage.plans.quality import prepare_table
 from haulage.session import at_once
@@ -106,3 +106,10 @@ def test_primary_keys_are_counted_in_bounded_parts(spark, monkeypatch):
     t = read_tables(spark, data_dir("sf0.001"))
     assert integrity.primary_key_violations(t).where("table_name = 'shipments'").count() > 0
     assert parts == [1 + t[name].count() // 10 for name in integrity.OPERATIONAL_TABLES]
+
+
+def test_keys_of_all_tables_are_counted_in_bounded_parts(spark, monkeypatch):
+    parts = parts_that_count(monkeypatch, constraints)
+    tables = {"one": spark.range(95).selectExpr("cast(id % 90 as string) AS id"), "two": spark.range(7).selectExpr("cast(id as string) AS id")}
+    assert [tuple(r) for r in broken_keys(tables, {"one": ("id",), "two": ("id",)}).collect()] == [("one", 10)]
+    assert parts == [11]
