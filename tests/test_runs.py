@@ -47,3 +47,22 @@ def test_only_ids_are_sorted_to_number_the_fact(spark, monkeypatch):
     found = warehouse.fact_shipment_keyed(rows).select("shipment_key", "shipment_id", "route_key", LENGTH, "total_cost")
     assert sorted(map(tuple, found.collect())) == [(1, "a", 2, 3, 3.0), (4, "a", 9, 1, 2.0), (5, "b", 4, 2, 1.0), (7, "b", 4, 2, 1.0)]
     assert [(key, "total_cost" in columns) for key, columns in numbered] == [("shipment_key", False)]
+
+
+def test_bridges_take_keys_without_the_fact_rows(spark):
+    w = build_warehouse(spark, read_tables(spark, data_dir("sf0.001")), runs=True)
+    reads_fact = {name: any("fact-rows" in path for path in w[name].inputFiles()) for name in ("fact_shipment", "bridge_worker", "bridge_cargo")}
+    assert reads_fact == {"fact_shipment": True, "bridge_worker": False, "bridge_cargo": False}
+
+
+def test_repeated_links_count_once_and_repeated_routes_each_time(spark):
+    t = read_tables(spark, data_dir("sf0.001"))
+
+    def rows(**changed):
+        built = build_warehouse(spark, t | changed, names=["fact_shipment"])["fact_shipment"]
+        return built.count()
+
+    once = rows()
+    assert rows(shipment_routes=t["shipment_routes"].unionByName(t["shipment_routes"])) == once > 0
+    # Each of the two route rows meets the dimension rows of both.
+    assert rows(routes=t["routes"].unionByName(t["routes"])) == 4 * once
